@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, Feed
+from fleetlake.operators.curate import curated_rows, validate_feed
+from fleetlake.operators.dedup import keep_first
 from fleetlake.session import new_work_dir, prepare_session, work_root
 from fleetlake.sinks.lake import LakeLayout
 from fleetlake.sources.messages import table_source
@@ -30,11 +33,23 @@ _LAKES: dict[tuple[str, str], LakeLayout] = {}
 _INGESTED: dict[tuple[str, str], set[str]] = {}
 
 
+def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    prepare_session(spark)
+    return (work_root(spark), tables_dir.rstrip("/"))
+
+
+def lake_for(spark: SparkSession, tables_dir: str) -> LakeLayout:
+    """The lake folder that holds what the jobs derive from ``tables_dir``."""
+    key = _key(spark, tables_dir)
+    if key not in _LAKES:
+        _LAKES[key] = LakeLayout(new_work_dir(spark, "lake"))
+    return _LAKES[key]
+
+
 def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> LakeLayout:
     """The raw lake fed from ``tables_dir``'s messages, with ``feeds`` ingested."""
-    prepare_session(spark)
-    key = (work_root(spark), tables_dir.rstrip("/"))
-    lake = _LAKES.setdefault(key, LakeLayout(new_work_dir(spark, "lake")))
+    key = _key(spark, tables_dir)
+    lake = lake_for(spark, tables_dir)
     done = _INGESTED.setdefault(key, set())
     missing = tuple(f for f in feeds if f.name not in done)
     if missing:
@@ -47,3 +62,34 @@ def raw_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The rows of one feed's raw lake folder, read in place."""
     lake = raw_lake(spark, tables_dir, (feed,))
     return spark.read.schema(feed.raw).parquet(lake.data(feed.name))
+
+
+_VALIDATED: dict[tuple[str, str], set[str]] = {}
+
+
+def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    """The feed's validated table (curated and quarantined rows, split by ``accepted``).
+
+    Written once per lake, partitioned by ``accepted``, so readers of either side
+    prune the other folder and no message is parsed twice.
+    """
+    key = _key(spark, tables_dir)
+    lake = lake_for(spark, tables_dir)
+    path = lake.area(f"validated/{feed.name}")
+    done = _VALIDATED.setdefault(key, set())
+    if feed.name not in done:
+        msgs = messages(spark, tables_dir).where(F.col("topic") == feed.topic)
+        validate_feed(msgs, feed).write.partitionBy("accepted").parquet(path)
+        done.add(feed.name)
+    return spark.read.parquet(path)
+
+
+def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = False,
+            with_envelope: bool = False) -> DataFrame:
+    """Curated rows of a feed; with ``unique``, one row per id (its first delivery)."""
+    rows = curated_rows(validated(spark, tables_dir, feed), feed, with_envelope=True)
+    if unique:
+        rows = keep_first(rows, ["id"], ["partition", "offset"])
+    if not with_envelope:
+        rows = rows.drop("topic", "partition", "offset")
+    return rows

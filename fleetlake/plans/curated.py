@@ -80,3 +80,26 @@ def tick_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     vehicle = curated(spark, tables_dir, VEHICLE, unique=True)
     others = {n: df for n, (df, _) in _others(spark, tables_dir).items()}
     return align.tick_completeness(vehicle, others)
+
+
+from fleetlake.operators import movement
+
+
+def track_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, numbered fixes with time and position change since the previous one."""
+    return movement.track_movement(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def trip_until_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's fixes strictly before its first arrival, with the arrival time."""
+    return movement.trip_until_arrival(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips ending at arrival, with time, distance and speed."""
+    return movement.trip_summary(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def daily_distance_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres per vehicle and UTC day over short hops."""
+    return movement.daily_distance(curated(spark, tables_dir, VEHICLE, unique=True))

@@ -103,3 +103,42 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_distance_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kilometres per vehicle and UTC day over short hops."""
     return movement.daily_distance(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+from fleetlake.operators import eta, hotspots
+from fleetlake.plans.common import lake_for
+from fleetlake.session import new_work_dir
+from fleetlake.sinks import export
+
+EXPORT_COLUMNS = ["id", "deviceId", "timestamp", "latitude", "longitude", "speed"]
+EXPORT_MAX_RECORDS = 10_000
+
+
+def export_feed_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated vehicle rows exported as JSON into date and hour folders, read back."""
+    rows = curated(spark, tables_dir, VEHICLE)
+    path = lake_for(spark, tables_dir).area(f"exports/{new_work_dir(spark, VEHICLE.name).rsplit('/', 1)[-1]}")
+    export.export_partitioned(rows, path, "json", max_records=EXPORT_MAX_RECORDS)
+    schema = rows.schema
+    return export.read_export(spark, path, schema).select(*EXPORT_COLUMNS, "dt", "hour")
+
+
+def convoy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles passing the same camera in the same minute, grouped transitively."""
+    return hotspots.convoy_groups(curated(spark, tables_dir, TRAFFIC, unique=True))
+
+
+def incident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident positions clustered into hotspots with k-means: centre and size of each."""
+    reports = curated(spark, tables_dir, EMERGENCY, unique=True, with_envelope=True)
+    first = (reports.groupBy("incidentId")
+             .agg(F.min_by(F.struct("latitude", "longitude"), F.struct("timestamp", "partition", "offset")).alias("p"))
+             .select("incidentId", "p.latitude", "p.longitude"))
+    return hotspots.incident_hotspot_clusters(first)
+
+
+def eta_to_destination_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining time to destination learned from arrived trips; predictions for every fix."""
+    rows = eta.training_rows(curated(spark, tables_dir, VEHICLE, unique=True),
+                             curated(spark, tables_dir, WEATHER, unique=True))
+    return eta.fit_and_predict(eta.held_out(rows).checkpoint())

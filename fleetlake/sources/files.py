@@ -9,6 +9,7 @@ no shuffle. A single file must fit in a task's memory (the binaryFile limit is 2
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,27 +31,69 @@ def landed_files(spark: SparkSession, folder: str, streaming: bool = False, glob
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def list_all_files(spark: SparkSession, root: str) -> list[str]:
-    """Every file under ``root``, hidden ones included (Spark's listing skips names
-    starting with ``.`` or ``_``)."""
+def list_all_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """``(uri, modification ms, length)`` of every file under ``root``, hidden ones included."""
     fs, jpath = _fs_and_path(spark, root)
     it = fs.listFiles(jpath, True)
     out = []
     while it.hasNext():
-        out.append(it.next().getPath().toString())
+        st = it.next()
+        out.append((st.getPath().toString(), int(st.getModificationTime()), int(st.getLen())))
     return out
 
 
+@F.pandas_udf(T.BinaryType())
+def read_file_bytes(uris: pd.Series) -> pd.Series:
+    """Whole-file bytes read on the executors through Arrow's file systems (local, HDFS, S3)."""
+    from pyarrow import fs as pafs
+
+    def one(uri: str) -> bytes:
+        filesystem, path = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
+        with filesystem.open_input_stream(path) as fh:
+            return fh.read()
+    return uris.map(one)
+
+
+def _is_hidden(relative: str) -> bool:
+    return any(part.startswith((".", "_")) for part in relative.split("/") if part)
+
+
 def ingest_binary(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` whole, hidden and empty ones included, with ``path``
-    relative to ``root`` (keeping its leading ``/``)."""
-    paths = list_all_files(spark, root)
-    if not paths:
-        return spark.createDataFrame([], "path string, modification_time timestamp, length bigint, content binary")
+    relative to ``root`` (keeping its leading ``/``).
+
+    Visible files come from Spark's ``binaryFile`` source. Spark's file listing skips
+    names starting with ``.`` or ``_`` (in-flight uploads, markers), so those are listed
+    through the Hadoop file system and read on the executors.
+    """
+    empty = "path string, modification_time timestamp, length bigint, content binary"
+    listing = list_all_files(spark, root)
+    if not listing:
+        return spark.createDataFrame([], empty)
     prefix = _fs_and_path(spark, root)[1].toUri().getPath().rstrip("/")
-    df = spark.read.format("binaryFile").load(paths)
+
+    def relative(uri: str) -> str:
+        path = uri.split(":", 1)[-1] if not uri.startswith("/") else uri
+        path = "/" + path.lstrip("/")
+        return path[len(prefix):] if path.startswith(prefix) else path
+
+    hidden = [(u, m, n) for u, m, n in listing if _is_hidden(relative(u))]
+    visible = [u for u, _, _ in listing if not _is_hidden(relative(u))]
     rel = F.expr(f"substring(regexp_replace(path, '^[a-z]+:', ''), {len(prefix) + 1})")
-    return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    parts = []
+    if visible:
+        df = spark.read.format("binaryFile").load(visible)
+        parts.append(df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
+                               "length", "content"))
+    if hidden:
+        meta = spark.createDataFrame([(u, relative(u), m, n) for u, m, n in hidden],
+                                     "uri string, path string, ms bigint, length bigint")
+        parts.append(meta.select("path", F.timestamp_millis("ms").alias("modification_time"), "length",
+                                 read_file_bytes(F.col("uri")).alias("content")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def file_name(path: Column) -> Column:

@@ -133,13 +133,14 @@ def file_lines(files: DataFrame, keep_time: bool = False) -> DataFrame:
 
 # --- CSV -------------------------------------------------------------------------------
 
-# One field per match: a quoted field ("" is a quote) or a run without separators/quotes.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field per match, each led by its separator: a quoted field ("" is a quote) or a run
+# without separators or quotes. A separator is put before the line, so no match is empty.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of one comma-separated line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def csv_value(raw: Column) -> Column:

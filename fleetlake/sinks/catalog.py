@@ -40,12 +40,12 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     """Create the external table, or update it: new columns are added at the end, a moved
     folder re-points it, and cached metadata is refreshed."""
     name = _qualified(database, table)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         location = next((r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
                          if r.col_name == "Location"), None)
         if location and location.rstrip("/").split(":", 1)[-1] != path.rstrip("/").split(":", 1)[-1]:
             spark.sql(f"DROP TABLE {name}")
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)
     else:
         known = {f.name for f in spark.table(name).schema.fields}

@@ -53,5 +53,9 @@ def fit_and_predict(rows: DataFrame, max_iter: int = 30, max_depth: int = 5, see
     assembler = VectorAssembler(inputCols=filled, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="seconds_left", predictionCol="predicted_seconds",
                        maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    model = Pipeline(stages=[imputer, assembler, gbt]).fit(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    if train.isEmpty():
+        # No trip has arrived yet: there is nothing to learn from.
+        return rows.withColumn("predicted_seconds", F.lit(None).cast("double"))
+    model = Pipeline(stages=[imputer, assembler, gbt]).fit(train)
     return model.transform(rows).drop("features", *filled)

@@ -33,12 +33,24 @@ def _field_names(wire: T.StructType) -> list[str]:
     return names
 
 
-def parse_wire(messages: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
+def combined_wire(feeds: tuple[Feed, ...]) -> T.StructType:
+    """The union of the feeds' wire fields (by name, first appearance order)."""
+    fields: dict[str, T.StructField] = {}
+    for f in feeds:
+        for field in f.wire.fields:
+            known = fields.get(field.name)
+            if known is not None and known.dataType != field.dataType:
+                raise ValueError(f"wire field {field.name!r} has two types")
+            fields.setdefault(field.name, field)
+    return T.StructType(list(fields.values()))
+
+
+def parse_wire(messages: DataFrame, wire: T.StructType, zone: str = "UTC") -> DataFrame:
     """Envelope ids and value, plus the wire fields as columns and ``parsed`` (False when
     the value is not one JSON object). Times are local times in ``zone``."""
-    names = _field_names(feed.wire)
-    renamed = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, feed.wire.fields)])
-    data = parse_object(F.col("value").cast("string"), feed.wire, zone).cast(renamed)
+    names = _field_names(wire)
+    renamed = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, wire.fields)])
+    data = parse_object(F.col("value").cast("string"), wire, zone).cast(renamed)
     return (messages.select(*ENVELOPE_ID, "value", data.alias("_w"))
             .select(*ENVELOPE_ID, "value", F.col("_w").isNotNull().alias("parsed"),
                     *[F.col("_w").getField(n).alias(n) for n in names]))
@@ -73,40 +85,58 @@ def reasons(feed: Feed) -> Column:
         F.array_sort(F.array_compact(F.array(*checks))))
 
 
-def _repairs(feed: Feed) -> dict[str, Column]:
-    """Curated columns computed from wire columns (the rest are copied)."""
-    out: dict[str, Column] = {}
-    if feed.has_location:
-        out["latitude"] = location_part(F.col("location"), 0)
-        out["longitude"] = location_part(F.col("location"), 1)
-    names = _field_names(feed.wire)
-    if "year" in names and any(n.startswith("Year__") for n in names):
-        legacy = next(n for n in names if n.startswith("Year__"))
-        out["year"] = F.coalesce(F.col("year"), F.col(legacy))
-    if feed.short == "emergency":
-        out["type"] = F.nullif(F.trim(F.col("type")), F.lit("None"))
-    return out
+def _by_topic(feeds: tuple[Feed, ...], per_feed, otherwise=None) -> Column:
+    """A column choosing the feed's expression by topic."""
+    if len(feeds) == 1:
+        return per_feed(feeds[0])
+    expr = None
+    for f in feeds:
+        cond = F.col("topic") == f.topic
+        expr = F.when(cond, per_feed(f)) if expr is None else expr.when(cond, per_feed(f))
+    return expr.otherwise(otherwise) if otherwise is not None else expr
 
 
-def validate_feed(messages: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
-    """Every message of the feed with its curated columns, ``reasons`` and ``accepted``.
+def validate_all(messages: DataFrame, feeds: tuple[Feed, ...], zone: str = "UTC") -> DataFrame:
+    """Every message of the given feeds, parsed once, with curated columns, ``reasons`` and
+    ``accepted``.
 
-    Kept columns: envelope ids, the curated columns (as the feed lists them), the
+    All feeds are parsed in one pass with the union of their wire schemas (a field
+    absent from a feed's messages is simply NULL), and each row's rules are chosen by
+    its topic. Kept columns: envelope ids, the union of the feeds' curated columns, the
     original ``value`` bytes (only for rejected rows), ``reasons`` and ``accepted``.
     """
-    wire = parse_wire(messages, feed, zone)
-    repairs = _repairs(feed)
-    # Location parts are needed by the rules; the type rule checks the text as sent.
-    staged = wire.withColumns({k: v for k, v in repairs.items() if k in ("latitude", "longitude")})
-    staged = staged.withColumn("reasons", reasons(feed))
-    staged = staged.withColumns({k: v for k, v in repairs.items() if k not in ("latitude", "longitude")})
+    wire = combined_wire(feeds)
+    names = _field_names(wire)
+    rows = messages
+    if len(feeds) > 1:
+        rows = rows.where(F.col("topic").isin([f.topic for f in feeds]))
+    staged = parse_wire(rows, wire, zone)
+    if "location" in names:
+        staged = staged.withColumns({"latitude": location_part(F.col("location"), 0),
+                                     "longitude": location_part(F.col("location"), 1)})
+    staged = staged.withColumn("reasons", _by_topic(feeds, reasons))
+    legacy = next((n for n in names if n.startswith("Year__")), None)
+    if legacy and "year" in names:
+        staged = staged.withColumn("year", F.coalesce(F.col("year"), F.col(legacy)))
+    if "type" in names and any(f.short == "emergency" for f in feeds):
+        staged = staged.withColumn("type", _by_topic(
+            feeds, lambda f: F.nullif(F.trim(F.col("type")), F.lit("None")) if f.short == "emergency"
+            else F.col("type")))
+    columns: list[str] = []
+    for f in feeds:
+        columns += [c for c in f.curated if c not in columns]
     accepted = F.size("reasons") == 0
     return staged.select(
-        *ENVELOPE_ID, *feed.curated,
+        *ENVELOPE_ID, *columns,
         F.when(~accepted, F.col("value")).alias("value"),
         "reasons", accepted.alias("accepted"))
 
 
+def validate_feed(messages: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
+    """``validate_all`` for the messages of a single feed (batch or stream)."""
+    return validate_all(messages, (feed,), zone)
+
+
 def curated_rows(validated: DataFrame, feed: Feed, with_envelope: bool = False) -> DataFrame:
     """Accepted rows with the feed's curated columns."""
     cols = (list(ENVELOPE_ID) if with_envelope else []) + list(feed.curated)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, Feed
-from fleetlake.operators.curate import curated_rows, validate_feed
+from fleetlake.operators.curate import curated_rows, validate_all
 from fleetlake.operators.dedup import keep_first
 from fleetlake.session import new_work_dir, prepare_session, work_root
 from fleetlake.sinks.lake import LakeLayout
@@ -64,24 +64,22 @@ def raw_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.raw).parquet(lake.data(feed.name))
 
 
-_VALIDATED: dict[tuple[str, str], set[str]] = {}
+_VALIDATED: set[tuple[str, str]] = set()
 
 
 def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The feed's validated table (curated and quarantined rows, split by ``accepted``).
 
-    Written once per lake, partitioned by ``accepted``, so readers of either side
-    prune the other folder and no message is parsed twice.
+    All feeds are validated in one pass over the messages and written once per lake,
+    partitioned by ``topic`` and ``accepted``: a reader of one feed, or of one side,
+    prunes every other folder, and no message is parsed twice.
     """
     key = _key(spark, tables_dir)
-    lake = lake_for(spark, tables_dir)
-    path = lake.area(f"validated/{feed.name}")
-    done = _VALIDATED.setdefault(key, set())
-    if feed.name not in done:
-        msgs = messages(spark, tables_dir).where(F.col("topic") == feed.topic)
-        validate_feed(msgs, feed).write.partitionBy("accepted").parquet(path)
-        done.add(feed.name)
-    return spark.read.parquet(path)
+    path = lake_for(spark, tables_dir).area("validated")
+    if key not in _VALIDATED:
+        validate_all(messages(spark, tables_dir), FEEDS).write.partitionBy("topic", "accepted").parquet(path)
+        _VALIDATED.add(key)
+    return spark.read.parquet(path).where(F.col("topic") == feed.topic)
 
 
 def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = False,

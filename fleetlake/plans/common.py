@@ -82,12 +82,24 @@ def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return spark.read.parquet(path).where(F.col("topic") == feed.topic)
 
 
+_UNIQUE: set[tuple[str, str, str]] = set()
+
+
 def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = False,
             with_envelope: bool = False) -> DataFrame:
-    """Curated rows of a feed; with ``unique``, one row per id (its first delivery)."""
+    """Curated rows of a feed; with ``unique``, one row per id (its first delivery).
+
+    The one-row-per-id table is computed once per lake (one shuffle on the id) and
+    reread by every report that needs it.
+    """
     rows = curated_rows(validated(spark, tables_dir, feed), feed, with_envelope=True)
     if unique:
-        rows = keep_first(rows, ["id"], ["partition", "offset"])
+        key = _key(spark, tables_dir) + (feed.name,)
+        path = lake_for(spark, tables_dir).area(f"curated_unique/{feed.name}")
+        if key not in _UNIQUE:
+            keep_first(rows, ["id"], ["partition", "offset"]).write.parquet(path)
+            _UNIQUE.add(key)
+        rows = spark.read.schema(rows.schema).parquet(path)
     if not with_envelope:
         rows = rows.drop("topic", "partition", "offset")
     return rows

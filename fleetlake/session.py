@@ -24,11 +24,20 @@ SESSION_SETTINGS = {
 }
 
 
+# Streaming state lives in RocksDB (off the JVM heap, spilling to local disk) unless the
+# session already names a state store provider.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the run-time SQL settings the jobs depend on and return the session."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if "RocksDB" not in (spark.conf.get(STATE_STORE_KEY, "") or "") and not spark.sparkContext.getConf().get(
+            STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     return spark
 
 

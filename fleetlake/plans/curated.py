@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
-from fleetlake.operators import align, analytics
-from fleetlake.plans.common import curated, read_table
+from fleetlake.operators import align, analytics, eta, hotspots, movement
+from fleetlake.plans.common import curated, lake_for, read_table
+from fleetlake.session import new_work_dir
+from fleetlake.sinks import export
 
 
 def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +84,6 @@ def tick_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.tick_completeness(vehicle, others)
 
 
-from fleetlake.operators import movement
-
-
 def track_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, numbered fixes with time and position change since the previous one."""
     return movement.track_movement(curated(spark, tables_dir, VEHICLE, unique=True))
@@ -105,11 +104,6 @@ def daily_distance_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.daily_distance(curated(spark, tables_dir, VEHICLE, unique=True))
 
 
-from fleetlake.operators import eta, hotspots
-from fleetlake.plans.common import lake_for
-from fleetlake.session import new_work_dir
-from fleetlake.sinks import export
-
 EXPORT_COLUMNS = ["id", "deviceId", "timestamp", "latitude", "longitude", "speed"]
 EXPORT_MAX_RECORDS = 10_000
 

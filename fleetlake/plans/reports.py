@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import VEHICLE
-from fleetlake.operators import speed
+from fleetlake.feeds import FEEDS, VEHICLE
+from fleetlake.operators import activity, speed
+from fleetlake.operators.dedup import keep_first
 from fleetlake.plans.common import raw_rows
 
 
@@ -15,11 +16,6 @@ def avg_speed_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed.avg_speed_by_device(raw_rows(spark, tables_dir, VEHICLE))
 
 
-from fleetlake.feeds import FEEDS
-from fleetlake.operators import activity
-from fleetlake.operators.dedup import keep_first
-
-
 def _stacked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.stack_feeds({f.topic: raw_rows(spark, tables_dir, f) for f in FEEDS})
 

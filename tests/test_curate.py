@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
 from fleetlake.operators.curate import curated_rows, quarantined_rows, validate_feed, validation_summary
 from tests.helpers import envelope

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
 from fleetlake.feeds import FEEDS, GPS, VEHICLE
 from fleetlake.sinks.lake import LakeLayout
 from fleetlake.sources.messages import MessageSource

@@ -136,3 +136,18 @@ def eta_to_destination_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = eta.training_rows(curated(spark, tables_dir, VEHICLE, unique=True),
                              curated(spark, tables_dir, WEATHER, unique=True))
     return eta.fit_and_predict(eta.held_out(rows).checkpoint())
+
+
+def incident_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per emergency incident, how long it took from first report to first resolved report."""
+    return analytics.incident_resolution_times(curated(spark, tables_dir, EMERGENCY, unique=True))
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than 10 minutes between consecutive vehicle fixes of a device."""
+    return movement.reporting_gaps(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean vehicle speed by hour of day and weather condition, from aligned ticks."""
+    return analytics.hourly_speed_profile(align_feed_ticks(spark, tables_dir))

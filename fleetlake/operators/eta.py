@@ -1,7 +1,7 @@
 """Remaining time to destination: training rows from arrived trips and a tree model.
 
-Every fix of a trip that reached the destination is labelled with the seconds left
-until its arrival fix. Features are the position, the straight-line distance still to
+Every fix of a drive that reached the destination is labelled with the seconds left
+until its arrival fix; a drive ends at an arrival or at a pause of over ten minutes. Features are the position, the straight-line distance still to
 go, the reported speed and the weather reported on the same tick. A gradient-boosted
 tree regressor (Spark ML, trained in parallel over partitions) learns the label; trips
 are split into training and held-out sets by a hash of the trip, so every fix of a
@@ -24,12 +24,24 @@ from fleetlake.operators.movement import with_previous
 FEATURES = ["latitude", "longitude", "km_to_go", "speed", "temperature", "precipitation", "windSpeed"]
 
 
-def training_rows(fixes: DataFrame, weather: DataFrame) -> DataFrame:
-    """Fixes of arrived trips with ``seconds_left`` and the feature columns."""
+# A pause longer than this ends a drive: fixes before it do not lead to the next arrival.
+MAX_GAP_SECONDS = 600.0
+
+
+def training_rows(fixes: DataFrame, weather: DataFrame, max_gap_seconds: float = MAX_GAP_SECONDS) -> DataFrame:
+    """Fixes of drives that ended at the destination, with ``seconds_left`` and the features.
+
+    A drive is a run of a device's fixes with no pause over ``max_gap_seconds`` and no
+    arrival before its last fix; only drives ending with an arrival are labelled.
+    """
     rows = fixes.select("deviceId", "id", "timestamp", "latitude", "longitude", "speed").withColumn(
         "arrived", has_arrived(F.col("latitude"), F.col("longitude")))
-    seq = with_previous(rows, ["timestamp"], flags=["arrived"]).withColumn("trip", F.col("arrived_before") + 1)
-    arrivals = seq.groupBy("deviceId", "trip").agg(F.min(F.when(F.col("arrived"), F.col("timestamp"))).alias("arrival"))
+    gaps = with_previous(rows, ["timestamp", "arrived"]).withColumn(
+        "starts", F.col("prev_timestamp").isNull() | F.coalesce(F.col("prev_arrived"), F.lit(False))
+        | (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > max_gap_seconds))
+    seq = with_previous(gaps.drop("step", "prev_timestamp", "prev_arrived"), [], flags=["starts"])
+    seq = seq.withColumn("trip", F.col("starts_before") + F.col("starts").cast("long"))
+    arrivals = seq.groupBy("deviceId", "trip").agg(F.max(F.when(F.col("arrived"), F.col("timestamp"))).alias("arrival"))
     labelled = (seq.join(arrivals, ["deviceId", "trip"]).where(F.col("arrival").isNotNull())
                 .withColumn("seconds_left", seconds_between(F.col("arrival"), F.col("timestamp")))
                 .withColumn("km_to_go", haversine_km(F.col("latitude"), F.col("longitude"),

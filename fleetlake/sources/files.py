@@ -20,12 +20,18 @@ from fleetlake.functions.times import LOGIN_FORMATS, parse_first_format
 from fleetlake.sinks.lake import _fs_and_path
 
 FILE_COLUMNS = ["path", "modification_time", "length", "content"]
+# The columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
 def landed_files(spark: SparkSession, folder: str, streaming: bool = False, glob: str | None = None) -> DataFrame:
     """Files under ``folder`` (recursively) as ``path, modification_time, length, content``."""
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").option(
         "recursiveFileLookup", "true")
+    if streaming:
+        reader = reader.schema(BINARY_FILE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
@@ -243,3 +249,24 @@ def ingest_access_logs(files: DataFrame) -> DataFrame:
         log_field("sc-bytes").try_cast("bigint").alias("bytes"),
         log_field("time-taken").try_cast("double").alias("time_taken"),
         log_field("cs(User-Agent)").alias("user_agent"))
+
+
+class MissingDataSource(RuntimeError):
+    """A file format whose Spark data source is not on the classpath."""
+
+
+def ingest_avro(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """Rows of the Avro data files under ``folder``, with the files' own schema.
+
+    Needs the ``avro`` data source (the spark-avro package) on the classpath.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("avro").option("recursiveFileLookup", "true")
+    try:
+        if streaming:
+            schema = spark.read.format("avro").option("recursiveFileLookup", "true").load(folder).schema
+            return reader.schema(schema).load(folder)
+        return reader.load(folder)
+    except Exception as exc:
+        if "avro" in str(exc).lower() and ("not found" in str(exc).lower() or "failed to find" in str(exc).lower()):
+            raise MissingDataSource("the avro data source is not installed; add the spark-avro package") from exc
+        raise

@@ -57,7 +57,7 @@ def held_out(rows: DataFrame, buckets: int = 5) -> DataFrame:
     return rows.withColumn("split", F.when(bucket == 0, F.lit("test")).otherwise(F.lit("train")))
 
 
-def fit_and_predict(rows: DataFrame, max_iter: int = 30, max_depth: int = 5, seed: int = 11) -> DataFrame:
+def fit_and_predict(rows: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 11) -> DataFrame:
     """Train on the ``train`` split and predict every row: ``predicted_seconds`` beside the label."""
     filled = [f"_{c}" for c in FEATURES]
     # Ticks without a weather report get the training median of each measure.

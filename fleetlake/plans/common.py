@@ -72,12 +72,13 @@ def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
 
     All feeds are validated in one pass over the messages and written once per lake,
     partitioned by ``topic`` and ``accepted``: a reader of one feed, or of one side,
-    prunes every other folder, and no message is parsed twice.
+    prunes every other folder, and no message is parsed twice. The folder belongs to
+    this lake alone, so a write interrupted by a failure is simply redone.
     """
     key = _key(spark, tables_dir)
     path = lake_for(spark, tables_dir).area("validated")
     if key not in _VALIDATED:
-        validate_all(messages(spark, tables_dir), FEEDS).write.partitionBy("topic", "accepted").parquet(path)
+        validate_all(messages(spark, tables_dir), FEEDS).write.mode("overwrite").partitionBy("topic", "accepted").parquet(path)
         _VALIDATED.add(key)
     return spark.read.parquet(path).where(F.col("topic") == feed.topic)
 
@@ -97,7 +98,7 @@ def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = Fal
         key = _key(spark, tables_dir) + (feed.name,)
         path = lake_for(spark, tables_dir).area(f"curated_unique/{feed.name}")
         if key not in _UNIQUE:
-            keep_first(rows, ["id"], ["partition", "offset"]).write.parquet(path)
+            keep_first(rows, ["id"], ["partition", "offset"]).write.mode("overwrite").parquet(path)
             _UNIQUE.add(key)
         rows = spark.read.schema(rows.schema).parquet(path)
     if not with_envelope:

@@ -23,15 +23,18 @@ HISTORY_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "
 def apply_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry replica after applying the whole change stream to the snapshot.
 
-    The replica is a snapshot table: the merged state (delete markers included) is
-    published as a complete new version, then read back through its pointer.
+    The replica is a snapshot table: version 0 is the registry snapshot; the change
+    table is then read as a stream and every micro-batch publishes a complete new
+    version (delete markers and order values included), read back through its pointer.
     """
     devices = read_table(spark, tables_dir, "devices")
-    log = read_table(spark, tables_dir, "device_changes")
-    table = SnapshotTable(spark, new_work_dir(spark, "registry-replica"))
-    state = changes.replica_state(changes.as_state(devices, DEVICE_KEY, DEVICE_COLUMNS), log,
-                                  DEVICE_KEY, DEVICE_COLUMNS)
-    table.publish(state, 1)
+    run = new_work_dir(spark, "registry-replica")
+    table = SnapshotTable(spark, f"{run}/table")
+    table.publish(changes.as_state(devices, DEVICE_KEY, DEVICE_COLUMNS), 0)
+    schema = read_table(spark, tables_dir, "device_changes").schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "device_changes.parquet")
+              .parquet(tables_dir))
+    changes.apply_changes_stream(stream, table, DEVICE_KEY, DEVICE_COLUMNS, f"{run}/checkpoint").awaitTermination()
     return changes.visible_rows(table.read(), DEVICE_KEY, DEVICE_COLUMNS)
 
 

@@ -56,3 +56,37 @@ def test_account_csv_files_are_read_as_they_land(spark, scratch):
     q.stop()
     got = sorted((r["id"], r["email"], r["line"]) for r in spark.table("landed_accounts").collect())
     assert got == [(1, "a@x.test", 1), (2, "b@x.test", 2), (3, "c@x.test", 1)]
+
+
+def test_range_predicates_cover_the_interval_once():
+    from fleetlake.sources.jdbc import merge_statement, range_predicates
+    after, high = dt.datetime(2025, 10, 1), dt.datetime(2025, 10, 5)
+    preds = range_predicates("updated_at", after, high, 4)
+    assert preds[0] == ("updated_at > TIMESTAMP '2025-10-01 00:00:00.000000' AND "
+                        "updated_at <= TIMESTAMP '2025-10-02 00:00:00.000000'")
+    assert preds[-1].endswith("updated_at <= TIMESTAMP '2025-10-05 00:00:00.000000'")
+    assert range_predicates("u", None, high, 2)[0] == "u <= TIMESTAMP '2025-10-04 12:00:00.000000'"
+    sql = merge_statement("accounts", "accounts_staging", ["id"], ["id", "email"])
+    assert sql == ("MERGE INTO accounts t USING accounts_staging s ON (t.id = s.id) WHEN MATCHED THEN UPDATE "
+                   "SET email = s.email WHEN NOT MATCHED THEN INSERT (id, email) VALUES (s.id, s.email)")
+
+
+def test_change_stream_replica_equals_batch_apply(spark, scratch):
+    from fleetlake.operators import changes
+    from fleetlake.sinks.snapshots import SnapshotTable
+    cols = ["device_id"]
+    snap = spark.createDataFrame([(1, "a"), (2, "b")], "device_key bigint, device_id string")
+    events = [(5, "u", 1, {"device_id": "a2"}), (7, "d", 2, None), (6, "c", 3, {"device_id": "c"}),
+              (4, "u", 2, {"device_id": "old"}), (8, "u", 3, {"device_id": "c2"})]
+    schema = "lsn bigint, op string, device_key bigint, after struct<device_id:string>"
+    for i, e in enumerate(events):
+        spark.createDataFrame([e], schema).coalesce(1).write.parquet(f"{scratch}/changes/f{i}")
+    table = SnapshotTable(spark, f"{scratch}/replica")
+    table.publish(changes.as_state(snap, "device_key", cols), 0)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{scratch}/changes"))
+    changes.apply_changes_stream(stream, table, "device_key", cols, f"{scratch}/cp").awaitTermination()
+    got = sorted(changes.visible_rows(table.read(), "device_key", cols).collect())
+    want = sorted(changes.apply_changes(snap, spark.createDataFrame(events, schema), "device_key", cols).collect())
+    assert got == want == [(1, "a2"), (3, "c2")]
+    assert table.current_version() == len(events)

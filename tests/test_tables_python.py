@@ -268,3 +268,21 @@ def test_stream_tick_join_equals_batch(spark, tables_root):
     batch = sorted(curated.align_feed_ticks(spark, tables).collect(), key=str)
     stream = streams.align_feed_ticks_stream(spark, tables).select(*curated.align_feed_ticks(spark, tables).columns)
     assert sorted(stream.collect(), key=str) == batch
+
+
+def test_delay_percentiles_within_rank_error(spark, tables_root):
+    tables = f"{tables_root}/sf0.01"
+    delays = defaultdict(list)
+    for r in read_messages(spark, tables).select("topic", "timestamp", "value").collect():
+        try:
+            obj = json.loads(bytes(r["value"]).decode("utf-8"))
+            ev = dt.datetime.fromisoformat(obj["timestamp"]) if isinstance(obj, dict) and "T" in str(obj.get("timestamp")) else None
+        except (TypeError, ValueError, UnicodeDecodeError):
+            ev = None
+        if ev is not None:
+            arrived = r["timestamp"].replace(tzinfo=None)
+            delays[r["topic"]].append((arrived - ev).total_seconds())
+    for r in messages.ingest_delay_percentiles(spark, tables).collect():
+        vals = delays[r["topic"]]
+        assert r["timed"] == len(vals)
+        assert rank_ok(vals, r["p50"], 0.5) and rank_ok(vals, r["p99"], 0.99)

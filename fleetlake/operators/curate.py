@@ -152,3 +152,9 @@ def validation_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected messages per (topic, reason); a row with several reasons counts under each."""
     return (quarantine.select("topic", F.explode("reasons").alias("reason"))
             .groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages")))
+
+
+def curate_feed(messages: DataFrame, feed: Feed, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
+    """Curated rows and quarantined rows of one feed's messages (batch or stream)."""
+    v = validate_feed(messages, feed, zone)
+    return curated_rows(v, feed), quarantined_rows(v)

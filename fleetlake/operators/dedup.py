@@ -32,8 +32,28 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], keep_null_keys:
     return firsts.unionByName(nulls) if keep_null_keys else firsts
 
 
+def keep_last(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the one with the greatest ``order`` (compared as a tuple)."""
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys)
+            .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
+            .select(*keys, *[F.col("_last").getField(c).alias(c) for c in rest])
+            .select(*df.columns))
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One delivery per (topic, non-null key): the least (partition, offset); null keys all kept."""
     cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
     return keep_first(messages.select(*cols), ["topic", "key"], ["partition", "offset"],
                       keep_null_keys=True)
+
+
+def dedup_events(df: DataFrame, key: str = "id", delay: str | None = None, time: str = "timestamp") -> DataFrame:
+    """Drop repeats of ``key``. On a stream, pass ``delay``: a key seen again within the
+    watermark delay is dropped, and so are rows behind the watermark, keeping state
+    bounded. In batch, one row per key is kept."""
+    if df.isStreaming:
+        if delay is None:
+            raise ValueError("a stream needs a watermark delay to bound its dedup state")
+        return df.withWatermark(time, delay).dropDuplicatesWithinWatermark([key])
+    return df.dropDuplicates([key])

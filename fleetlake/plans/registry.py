@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, VEHICLE
 from fleetlake.operators import changes, reshape
-from fleetlake.plans.common import curated, read_table
-from fleetlake.session import new_work_dir
+from fleetlake.operators.curate import validate_feed
+from fleetlake.plans.common import MESSAGES, curated, read_table
+from fleetlake.session import new_work_dir, prepare_session
 from fleetlake.sinks.lake import read_text_file, write_text_file
 from fleetlake.sinks.snapshots import SnapshotTable
+from fleetlake.sources.messages import read_topic, table_source
 
 DEVICE_KEY = "device_key"
 DEVICE_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "fuel_type",
@@ -106,11 +108,34 @@ def read_devices_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
                             f"{run}/rows", f"{run}/_mark", DEVICES_LAST_MARK)
 
 
+DOCUMENT_FIELDS = ["deviceId", "type", "status", "description", "timestamp"]
+
+
 def incident_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One up-to-date document per emergency incident; the latest report wins."""
-    reports = curated(spark, tables_dir, EMERGENCY, unique=True, with_envelope=True)
-    docs = changes.latest_documents(
-        reports, "incidentId", ["timestamp", "partition", "offset"],
-        ["deviceId", "type", "status", "description", "timestamp"], "timestamp", "id")
-    return docs.select("incidentId", "deviceId", "type", "status", "description", "first_reported",
-                       F.col("timestamp").alias("last_reported"), "reports")
+    """One up-to-date document per emergency incident; the latest report wins.
+
+    Curated emergency reports are streamed from the messages; every micro-batch upserts
+    its reports (once per message id) and rebuilds only the incidents it touched, as a
+    document-store sink keyed by incident would.
+    """
+    prepare_session(spark)
+    run = new_work_dir(spark, "incident-documents")
+    reports = SnapshotTable(spark, f"{run}/reports")
+    docs = SnapshotTable(spark, f"{run}/documents")
+    source = table_source(tables_dir, MESSAGES)
+    stream = (validate_feed(read_topic(spark, source, EMERGENCY.topic, True), EMERGENCY)
+              .where(F.col("accepted")).select("partition", "offset", *EMERGENCY.curated))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes.upsert_documents_batch(batch, batch_id, reports, docs, "incidentId", "id",
+                                       ["timestamp", "partition", "offset"], DOCUMENT_FIELDS, "timestamp")
+
+    (stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{run}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    out = docs.read()
+    if out is None:
+        return spark.createDataFrame([], "incidentId string, deviceId string, type string, status string, "
+                                         "description string, first_reported timestamp, last_reported timestamp, "
+                                         "reports bigint")
+    return out.select("incidentId", "deviceId", "type", "status", "description", "first_reported",
+                      F.col("timestamp").alias("last_reported"), "reports")

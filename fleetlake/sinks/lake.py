@@ -159,3 +159,8 @@ def write_lake(df: DataFrame, path: str, checkpoint: str, trigger: dict | None =
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def scan_lake(spark: SparkSession, lake: LakeLayout, feed) -> DataFrame:
+    """A feed's lake folder read in place, with the feed's raw schema (through the sink's log)."""
+    return spark.read.schema(feed.raw).parquet(lake.data(feed.name))

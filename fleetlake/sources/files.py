@@ -270,3 +270,30 @@ def ingest_avro(spark: SparkSession, folder: str, streaming: bool = False) -> Da
         if "avro" in str(exc).lower() and ("not found" in str(exc).lower() or "failed to find" in str(exc).lower()):
             raise MissingDataSource("the avro data source is not installed; add the spark-avro package") from exc
         raise
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    return text if isinstance(data_type, T.StringType) else text.try_cast(data_type)
+
+
+def ingest_csv(files: DataFrame, schema: T.StructType | list[str]) -> DataFrame:
+    """CSV files (header line, comma separator, double-quoted fields) as ``file, line`` and
+    the schema's columns, bound by header name and typed with ``try_cast`` (text that does
+    not fit is NULL). A list of names gives all-text columns."""
+    if isinstance(schema, list):
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in schema])
+    recs = csv_records(files, schema.fieldNames())
+    return recs.select("file", "line", *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def ingest_json(files: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """JSON Lines files: with ``schema``, one typed row per line holding one JSON object;
+    without, every line as text (``file, line, text``)."""
+    if schema is None:
+        return file_lines(files)
+    return json_records(files, schema).drop("modification_time")
+
+
+def ingest_lines(files: DataFrame) -> DataFrame:
+    """Text files as one row per line (``file, line, text``)."""
+    return file_lines(files)

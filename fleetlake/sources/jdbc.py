@@ -81,3 +81,17 @@ def upsert_jdbc_batch(batch: DataFrame, url: str, target: str, keys: list[str],
         raise
     finally:
         conn.close()
+
+
+def write_jdbc_stream(df: DataFrame, url: str, target: str, keys: list[str], checkpoint: str,
+                      order: list[str] | None = None, properties: dict | None = None, trigger: dict | None = None):
+    """Stream rows into a database table: each micro-batch keeps the last row per key (by
+    ``order``) and is upserted through a staging table and one MERGE."""
+    from fleetlake.operators.dedup import keep_last
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = keep_last(batch, keys, order) if order else batch
+        upsert_jdbc_batch(rows, url, target, keys, properties)
+
+    return (df.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())

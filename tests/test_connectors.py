@@ -90,3 +90,24 @@ def test_change_stream_replica_equals_batch_apply(spark, scratch):
     want = sorted(changes.apply_changes(snap, spark.createDataFrame(events, schema), "device_key", cols).collect())
     assert got == want == [(1, "a2"), (3, "c2")]
     assert table.current_version() == len(events)
+
+
+def test_generic_file_readers_and_dedup(spark):
+    from pyspark.sql import types as T
+    from fleetlake.operators.dedup import dedup_events, keep_last
+    from fleetlake.sources.files import ingest_csv, ingest_json, ingest_lines
+    when = dt.datetime(2025, 11, 19)
+    # File contents made up for the test.
+    files = spark.createDataFrame(
+        [("/in/a.csv", when, 1, bytearray(b"n,x\n1,2.5\nbad,\n")),
+         ("/in/b.json", when, 1, bytearray(b'{"n": 1, "x": "t"}\nnot json\n'))],
+        "path string, modification_time timestamp, length bigint, content binary")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("x", T.DoubleType())])
+    csv_rows = sorted(tuple(r) for r in ingest_csv(files.where("path like '%.csv'"), schema).collect())
+    assert csv_rows == [("/in/a.csv", 1, 1, 2.5), ("/in/a.csv", 2, None, None)]
+    js = ingest_json(files.where("path like '%.json'"), T.StructType([T.StructField("n", T.LongType())]))
+    assert [tuple(r) for r in js.collect()] == [("/in/b.json", 1, 1)]
+    assert ingest_lines(files.where("path like '%.json'")).count() == 2
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "id string, v int")
+    assert sorted(tuple(r) for r in keep_last(df, ["id"], ["v"]).collect()) == [("a", 2), ("b", 3)]
+    assert dedup_events(df).count() == 2

@@ -19,6 +19,7 @@ def records(spark, rows):
 
 
 def test_upsert_is_replay_safe_and_order_free(spark):
+    # Account names and addresses are made up for the test.
     start = accounts.as_upsert_state(spark.createDataFrame(
         [(1, "Ann", "a@x")], "id bigint, first_name string, email string").select(
         "id", "first_name", F.lit(None).cast("string").alias("last_name"), "email",

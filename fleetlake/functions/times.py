@@ -41,10 +41,27 @@ def parse_timestamps(df: DataFrame, fields: list[str], formats=LOGIN_FORMATS, zo
     return df.withColumns(out)
 
 
+RECORD_TIME_MODES = ("field", "broker", "processing", "file")
+
+
 def assign_record_time(df: DataFrame, value: str = "value", broker_time: str = "timestamp",
-                       into: str = "record_time") -> DataFrame:
-    """Record time from the value's event-time field, else the broker time; ``time_source``
-    says which (``field`` or ``broker``)."""
+                       into: str = "record_time", mode: str = "field", now: Column | None = None) -> DataFrame:
+    """Set the record time and say where it came from (``time_source``).
+
+    Modes: ``field`` takes the value's event-time field and falls back to the broker
+    time when it is unusable; ``broker`` takes the broker time; ``processing`` the time
+    of processing (``now`` replaces the clock, e.g. in tests); ``file`` the modification
+    time of the file a row was read from (file sources only).
+    """
+    if mode not in RECORD_TIME_MODES:
+        raise ValueError(f"unknown record-time mode {mode!r}")
+    if mode == "broker":
+        return df.withColumns({into: F.col(broker_time), "time_source": F.lit("broker")})
+    if mode == "processing":
+        return df.withColumns({into: now if now is not None else F.current_timestamp(),
+                               "time_source": F.lit("processing")})
+    if mode == "file":
+        return df.withColumns({into: F.col("_metadata.file_modification_time"), "time_source": F.lit("file")})
     ev = event_time(F.col(value))
     return (df.withColumn("_event", ev)
             .withColumn(into, F.coalesce(F.col("_event"), F.col(broker_time)))

@@ -9,6 +9,8 @@ no shuffle. A single file must fit in a task's memory (the binaryFile limit is 2
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,48 +141,62 @@ def file_lines(files: DataFrame, keep_time: bool = False) -> DataFrame:
 
 # --- CSV -------------------------------------------------------------------------------
 
-# One field per match, each led by its separator: a quoted field ("" is a quote) or a run
-# without separators or quotes. A separator is put before the line, so no match is empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+def _field_pattern(sep: str, quote: str) -> str:
+    """One field per match, each led by its separator: a quoted field (a doubled quote is a
+    quote) or a run without separators or quotes. A separator is put before the line, so
+    no match is empty."""
+    s, q = re.escape(sep), re.escape(quote)
+    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}{q}]*)"
+
 
+def csv_fields(line: Column, sep: str = ",", quote: str = '"') -> Column:
+    """The raw fields of one separated line (quotes still on)."""
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep, quote)), 1)
 
-def csv_fields(line: Column) -> Column:
-    """The raw fields of one comma-separated line (quotes still on)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
+def csv_value(raw: Column, quote: str = '"', null_value: str | None = None) -> Column:
+    """A raw field as text: quotes removed and doubled quotes undone. An empty unquoted
+    field, or one equal to ``null_value``, is NULL; a quoted field never is."""
+    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), re.escape(quote * 2), quote)
+    empty = raw == "" if null_value is None else (raw == "") | (raw == null_value)
+    return F.when(raw.startswith(quote), inner).when(empty, F.lit(None)).otherwise(raw)
 
-def csv_value(raw: Column) -> Column:
-    """A raw field as text: quotes removed and doubled quotes undone; an empty unquoted
-    field is NULL."""
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(raw.startswith('"'), inner).when(raw == "", F.lit(None)).otherwise(raw)
 
+def _csv_lines(files: DataFrame, skip_lines: int) -> DataFrame:
+    """``file, modification_time`` and the lines after the first ``skip_lines``."""
+    lines = split_lines(file_text(files))
+    if skip_lines:
+        lines = F.slice(lines, skip_lines + 1, 1 << 30)
+    return files.select(F.col("path").alias("file"), "modification_time", lines.alias("_lines"))
 
-def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
+
+def csv_records(files: DataFrame, columns: list[str], sep: str = ",", quote: str = '"',
+                skip_lines: int = 0, null_value: str | None = None) -> DataFrame:
     """``file, line, modification_time`` and ``columns`` as text, bound by each file's header line.
 
-    ``line`` counts data lines from 1 (header excluded). A line whose field count differs
-    from its header's gives no record; ``csv_rejects`` lists those lines.
+    ``line`` counts data lines from 1 (header and skipped lines excluded). A line whose
+    field count differs from its header's gives no record; ``csv_rejects`` lists those.
+    A header name missing from ``columns`` is ignored; a column missing from the header
+    is NULL.
     """
-    lines = files.select(F.col("path").alias("file"), "modification_time",
-                         split_lines(file_text(files)).alias("_lines"))
-    lines = lines.select("file", "modification_time", csv_fields(F.get(F.col("_lines"), 0)).alias("_header"),
+    lines = _csv_lines(files, skip_lines)
+    lines = lines.select("file", "modification_time", csv_fields(F.get(F.col("_lines"), 0), sep, quote).alias("_header"),
                          F.posexplode(F.slice("_lines", 2, 1 << 30)))
     lines = lines.select("file", "modification_time", (F.col("pos") + 1).cast("int").alias("line"), "_header",
-                         csv_fields(F.col("col")).alias("_fields"))
+                         csv_fields(F.col("col"), sep, quote).alias("_fields"))
     bound = lines.where(F.size("_fields") == F.size("_header"))
-    header = F.transform("_header", lambda h: csv_value(h))
+    header = F.transform("_header", lambda h: csv_value(h, quote))
     return bound.select("file", "line", "modification_time", *[
-        csv_value(F.get(F.col("_fields"), F.array_position(header, c).cast("int") - 1)).alias(c)
+        csv_value(F.get(F.col("_fields"), F.array_position(header, c).cast("int") - 1), quote, null_value).alias(c)
         for c in columns])
 
 
-def csv_rejects(files: DataFrame) -> DataFrame:
+def csv_rejects(files: DataFrame, sep: str = ",", quote: str = '"', skip_lines: int = 0) -> DataFrame:
     """``file, line, text`` of data lines whose field count differs from the header's."""
-    lines = files.select(F.col("path").alias("file"), split_lines(file_text(files)).alias("_lines"))
-    lines = lines.select("file", F.size(csv_fields(F.get(F.col("_lines"), 0))).alias("_n"),
+    lines = _csv_lines(files, skip_lines)
+    lines = lines.select("file", F.size(csv_fields(F.get(F.col("_lines"), 0), sep, quote)).alias("_n"),
                          F.posexplode(F.slice("_lines", 2, 1 << 30)))
-    return (lines.where(F.size(csv_fields(F.col("col"))) != F.col("_n"))
+    return (lines.where(F.size(csv_fields(F.col("col"), sep, quote)) != F.col("_n"))
             .select("file", (F.col("pos") + 1).cast("int").alias("line"), F.col("col").alias("text")))
 
 
@@ -276,13 +292,15 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text if isinstance(data_type, T.StringType) else text.try_cast(data_type)
 
 
-def ingest_csv(files: DataFrame, schema: T.StructType | list[str]) -> DataFrame:
-    """CSV files (header line, comma separator, double-quoted fields) as ``file, line`` and
-    the schema's columns, bound by header name and typed with ``try_cast`` (text that does
-    not fit is NULL). A list of names gives all-text columns."""
+def ingest_csv(files: DataFrame, schema: T.StructType | list[str], sep: str = ",", quote: str = '"',
+               skip_lines: int = 0, null_value: str | None = None) -> DataFrame:
+    """Delimited files with a header line as ``file, line`` and the schema's columns, bound by
+    header name and typed with ``try_cast`` (text that does not fit is NULL). A list of
+    names gives all-text columns. ``sep``, ``quote``, ``skip_lines`` (lines before the
+    header) and ``null_value`` (a sentinel meaning NULL) set the dialect; the text is UTF-8."""
     if isinstance(schema, list):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in schema])
-    recs = csv_records(files, schema.fieldNames())
+    recs = csv_records(files, schema.fieldNames(), sep, quote, skip_lines, null_value)
     return recs.select("file", "line", *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, VEHICLE
-from fleetlake.operators import changes, reshape
+from fleetlake.operators import analytics, changes, reshape
 from fleetlake.operators.curate import validate_feed
 from fleetlake.plans.common import MESSAGES, curated, read_table
 from fleetlake.session import new_work_dir, prepare_session
@@ -139,3 +139,8 @@ def incident_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "reports bigint")
     return out.select("incidentId", "deviceId", "type", "status", "description", "first_reported",
                       F.col("timestamp").alias("last_reported"), "reports")
+
+
+def registry_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose latest telemetry disagrees with the current registry on make, model or fuel."""
+    return analytics.registry_mismatches(curated(spark, tables_dir, VEHICLE, unique=True), apply_device_changes(spark, tables_dir))

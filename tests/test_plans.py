@@ -44,3 +44,17 @@ def test_movement_windows_are_per_device_day(spark):
     assert "hashpartitioning(deviceId#" in p and ", _b#" in p
     # The only per-device window runs over the small per-day summaries.
     assert "EvalPython" not in p
+
+
+def test_tick_join_shuffles_each_feed_once(spark, tables_root):
+    from fleetlake.plans import curated
+    df = curated.align_feed_ticks(spark, f"{tables_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 5 and all("hashpartitioning(deviceId#" in e and ", timestamp#" in e for e in exchanges)

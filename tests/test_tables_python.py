@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 import decimal
 import gzip
-import io
 import json
 import math
 import re

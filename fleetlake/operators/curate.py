@@ -158,3 +158,12 @@ def curate_feed(messages: DataFrame, feed: Feed, zone: str = "UTC") -> tuple[Dat
     """Curated rows and quarantined rows of one feed's messages (batch or stream)."""
     v = validate_feed(messages, feed, zone)
     return curated_rows(v, feed), quarantined_rows(v)
+
+
+def halt_on_rejects(validated: DataFrame) -> DataFrame:
+    """The validated rows, failing the job at the first rejected row (a stricter policy
+    than quarantining); the error names the message and its reasons."""
+    err = F.raise_error(F.format_string("rejected message %s/%s/%s: %s", F.col("topic"),
+                                        F.col("partition").cast("string"), F.col("offset").cast("string"),
+                                        F.array_join("reasons", ",")))
+    return validated.withColumn("accepted", F.when(F.col("accepted").cast("boolean"), F.lit(True)).otherwise(err.cast("boolean")))

@@ -27,8 +27,8 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MESSAGES)
 
 
-# One raw lake per (work root, tables folder) in this process. The ingest is
-# incremental, so bringing a lake up to date again only processes new files.
+# One raw lake per (work root, tables folder) in this process; each feed is ingested into
+# it on first use. The ingest is checkpointed, so a refresh only processes new files.
 _LAKES: dict[tuple[str, str], LakeLayout] = {}
 _INGESTED: dict[tuple[str, str], set[str]] = {}
 
@@ -46,12 +46,17 @@ def lake_for(spark: SparkSession, tables_dir: str) -> LakeLayout:
     return _LAKES[key]
 
 
-def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> LakeLayout:
-    """The raw lake fed from ``tables_dir``'s messages, with ``feeds`` ingested."""
+def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEEDS,
+             refresh: bool = False) -> LakeLayout:
+    """The raw lake fed from ``tables_dir``'s messages, with ``feeds`` ingested.
+
+    With ``refresh``, the feeds' ingest runs again from its checkpoints and lands only
+    messages that arrived since.
+    """
     key = _key(spark, tables_dir)
     lake = lake_for(spark, tables_dir)
     done = _INGESTED.setdefault(key, set())
-    missing = tuple(f for f in feeds if f.name not in done)
+    missing = tuple(f for f in feeds if refresh or f.name not in done)
     if missing:
         ingest_all(spark, table_source(key[1], MESSAGES), lake, missing)
         done.update(f.name for f in missing)

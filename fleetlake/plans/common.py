@@ -58,7 +58,7 @@ def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEE
     done = _INGESTED.setdefault(key, set())
     missing = tuple(f for f in feeds if refresh or f.name not in done)
     if missing:
-        ingest_all(spark, table_source(key[1], MESSAGES), lake, missing)
+        ingest_all(spark, table_source(key[1], MESSAGES, spark), lake, missing)
         done.update(f.name for f in missing)
     return lake
 

@@ -14,7 +14,7 @@ from fleetlake.plans.common import MESSAGES, curated, read_table
 from fleetlake.session import new_work_dir, prepare_session
 from fleetlake.sinks.lake import read_text_file, write_text_file
 from fleetlake.sinks.snapshots import SnapshotTable
-from fleetlake.sources.messages import read_topic, table_source
+from fleetlake.sources.messages import read_topic, stream_table, table_source
 
 DEVICE_KEY = "device_key"
 DEVICE_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "fuel_type",
@@ -34,8 +34,7 @@ def apply_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = SnapshotTable(spark, f"{run}/table")
     table.publish(changes.as_state(devices, DEVICE_KEY, DEVICE_COLUMNS), 0)
     schema = read_table(spark, tables_dir, "device_changes").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "device_changes.parquet")
-              .parquet(tables_dir))
+    stream = stream_table(spark, tables_dir, "device_changes", schema)
     changes.apply_changes_stream(stream, table, DEVICE_KEY, DEVICE_COLUMNS, f"{run}/checkpoint").awaitTermination()
     return changes.visible_rows(table.read(), DEVICE_KEY, DEVICE_COLUMNS)
 
@@ -122,7 +121,7 @@ def incident_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_work_dir(spark, "incident-documents")
     reports = SnapshotTable(spark, f"{run}/reports")
     docs = SnapshotTable(spark, f"{run}/documents")
-    source = table_source(tables_dir, MESSAGES)
+    source = table_source(tables_dir, MESSAGES, spark)
     stream = (validate_feed(read_topic(spark, source, EMERGENCY.topic, True), EMERGENCY)
               .where(F.col("accepted")).select("partition", "offset", *EMERGENCY.curated))
 

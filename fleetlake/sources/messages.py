@@ -87,6 +87,24 @@ def read_topic(spark: SparkSession, source: MessageSource, topic: str | None,
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
-def table_source(tables_dir: str, table: str = "feed_messages") -> MessageSource:
-    """A file source reading one exported envelope table in ``tables_dir``."""
+def table_source(tables_dir: str, table: str = "feed_messages", spark: SparkSession | None = None) -> MessageSource:
+    """A file source reading one exported envelope table of ``tables_dir``.
+
+    The table is ``<table>.parquet``: a single file, or (checked when ``spark`` is given)
+    a folder of part files as Spark writes it.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+            return MessageSource(folder=path, file_glob="*.parquet", options={"recursiveFileLookup": "true"})
     return MessageSource(folder=tables_dir, file_glob=f"{table}.parquet")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """Any exported table of ``tables_dir`` read as a file stream (new files are new rows)."""
+    src = table_source(tables_dir, table, spark)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", src.file_glob)
+            .options(**src.options).parquet(src.folder))

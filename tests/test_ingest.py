@@ -57,3 +57,14 @@ def test_a_failing_feed_fails_the_job(spark, scratch):
     with pytest.raises(Exception):
         ingest_all(spark, MessageSource(folder=landing), lake, (VEHICLE, GPS))
     assert not [q for q in spark.streams.active]
+
+
+def test_tables_stored_as_folders_stream_too(spark, scratch):
+    from fleetlake.plans.common import raw_lake
+    from fleetlake.plans.streams import streaming_avg_speed_by_device
+    # A table written by Spark is a folder of part files named like the table.
+    envelope(spark, [("vehicle_data", V % ("a", "10:00:00")), ("vehicle_data", V % ("b", "11:00:00"))]
+             ).repartition(2).write.parquet(f"{scratch}/tables/feed_messages.parquet")
+    lake = raw_lake(spark, f"{scratch}/tables", (VEHICLE,))
+    assert spark.read.parquet(lake.data("vehicle_data")).count() == 2
+    assert streaming_avg_speed_by_device(spark, f"{scratch}/tables").count() == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # it on first use. The ingest is checkpointed, so a refresh only processes new files.
 _LAKES: dict[tuple[str, str], LakeLayout] = {}
 _INGESTED: dict[tuple[str, str], set[str]] = {}
+# Jobs may run from several threads of one session; shared lake steps run one at a time.
+_LOCK = threading.RLock()
 
 
 def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -41,9 +45,10 @@ def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def lake_for(spark: SparkSession, tables_dir: str) -> LakeLayout:
     """The lake folder that holds what the jobs derive from ``tables_dir``."""
     key = _key(spark, tables_dir)
-    if key not in _LAKES:
-        _LAKES[key] = LakeLayout(new_work_dir(spark, "lake"))
-    return _LAKES[key]
+    with _LOCK:
+        if key not in _LAKES:
+            _LAKES[key] = LakeLayout(new_work_dir(spark, "lake"))
+        return _LAKES[key]
 
 
 def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEEDS,
@@ -55,11 +60,12 @@ def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEE
     """
     key = _key(spark, tables_dir)
     lake = lake_for(spark, tables_dir)
-    done = _INGESTED.setdefault(key, set())
-    missing = tuple(f for f in feeds if refresh or f.name not in done)
-    if missing:
-        ingest_all(spark, table_source(key[1], MESSAGES, spark), lake, missing)
-        done.update(f.name for f in missing)
+    with _LOCK:
+        done = _INGESTED.setdefault(key, set())
+        missing = tuple(f for f in feeds if refresh or f.name not in done)
+        if missing:
+            ingest_all(spark, table_source(key[1], MESSAGES, spark), lake, missing)
+            done.update(f.name for f in missing)
     return lake
 
 
@@ -82,9 +88,11 @@ def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """
     key = _key(spark, tables_dir)
     path = lake_for(spark, tables_dir).area("validated")
-    if key not in _VALIDATED:
-        validate_all(messages(spark, tables_dir), FEEDS).write.mode("overwrite").partitionBy("topic", "accepted").parquet(path)
-        _VALIDATED.add(key)
+    with _LOCK:
+        if key not in _VALIDATED:
+            validate_all(messages(spark, tables_dir), FEEDS).write.mode("overwrite").partitionBy(
+                "topic", "accepted").parquet(path)
+            _VALIDATED.add(key)
     return spark.read.parquet(path).where(F.col("topic") == feed.topic)
 
 
@@ -102,9 +110,10 @@ def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = Fal
     if unique:
         key = _key(spark, tables_dir) + (feed.name,)
         path = lake_for(spark, tables_dir).area(f"curated_unique/{feed.name}")
-        if key not in _UNIQUE:
-            keep_first(rows, ["id"], ["partition", "offset"]).write.mode("overwrite").parquet(path)
-            _UNIQUE.add(key)
+        with _LOCK:
+            if key not in _UNIQUE:
+                keep_first(rows, ["id"], ["partition", "offset"]).write.mode("overwrite").parquet(path)
+                _UNIQUE.add(key)
         rows = spark.read.schema(rows.schema).parquet(path)
     if not with_envelope:
         rows = rows.drop("topic", "partition", "offset")

@@ -3,6 +3,7 @@
     python -m fleetlake ingest --bootstrap-servers broker:9092 --lake s3a://bucket/lake \\
         --trigger "30 seconds" --s3-endpoint s3.amazonaws.com --s3-region eu-west-2
     python -m fleetlake ingest --folder /exports/messages --lake /data/lake        # until drained
+    python -m fleetlake curate --bootstrap-servers broker:9092 --lake s3a://bucket/lake --trigger "1 minute"
     python -m fleetlake run plans.reports.avg_speed_by_device /data/tables /data/out/avg_speed
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings (master,
@@ -21,13 +22,25 @@ from fleetlake.feeds import FEEDS, feed
 from fleetlake.session import prepare_session
 from fleetlake.sinks.lake import ObjectStore, lake_location
 from fleetlake.sources.messages import MessageSource
-from fleetlake.streaming.ingest import ingest_all
+from fleetlake.streaming.curate import start_curation
+from fleetlake.streaming.ingest import await_all, ingest_all
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fleetlake", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="land the feeds in the raw lake")
+    cur = sub.add_parser("curate", help="keep the validated (curated and quarantined) table up to date")
+    for cmd in (ing, cur):
+        _source_args(cmd)
+    run = sub.add_parser("run", help="run a named job and write its result as Parquet")
+    run.add_argument("job", help="module path and function under fleetlake, e.g. plans.reports.avg_speed_by_device")
+    run.add_argument("tables", help="folder of <table>.parquet inputs")
+    run.add_argument("output", help="folder to write the result to")
+    return p
+
+
+def _source_args(ing: argparse.ArgumentParser) -> None:
     src = ing.add_mutually_exclusive_group(required=True)
     src.add_argument("--bootstrap-servers", help="Kafka brokers to subscribe to")
     src.add_argument("--folder", help="a folder of envelope Parquet files")
@@ -41,11 +54,6 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--s3-region", default="us-east-1")
     ing.add_argument("--s3-path-style", action="store_true")
     ing.add_argument("--s3-no-tls", action="store_true")
-    run = sub.add_parser("run", help="run a named job and write its result as Parquet")
-    run.add_argument("job", help="module path and function under fleetlake, e.g. plans.reports.avg_speed_by_device")
-    run.add_argument("tables", help="folder of <table>.parquet inputs")
-    run.add_argument("output", help="folder to write the result to")
-    return p
 
 
 def resolve_job(path: str):
@@ -59,7 +67,7 @@ def resolve_job(path: str):
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = prepare_session(spark or SparkSession.builder.appName("fleetlake").getOrCreate())
-    if args.command == "ingest":
+    if args.command in ("ingest", "curate"):
         store = None
         if args.s3_endpoint:
             store = ObjectStore(endpoint=args.s3_endpoint, region=args.s3_region,
@@ -70,6 +78,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                   MessageSource(folder=args.folder, file_glob=args.glob, max_per_trigger=args.max_per_trigger))
         trigger = {"processingTime": args.trigger} if args.trigger else {"availableNow": True}
         feeds = tuple(feed(n) for n in args.feeds.split(","))
+        if args.command == "curate":
+            await_all(spark, [start_curation(spark, source, lake, feeds, trigger)], args.timeout)
+            return 0
         counts = ingest_all(spark, source, lake, feeds, trigger, args.timeout)
         for row in counts.collect():
             print(f"{row['feed']}\t{row['rows']}")

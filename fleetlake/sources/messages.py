@@ -73,7 +73,7 @@ def read_topic(spark: SparkSession, source: MessageSource, topic: str | None,
     if source.is_kafka:
         reader = spark.readStream if streaming else spark.read
         opts = kafka_options(source, topic or ".*")
-        if topic is None:
+        if topic is None and "subscribe" not in source.options:
             opts.pop("subscribe")
             opts["subscribePattern"] = ".*"
         if not streaming:

@@ -68,3 +68,22 @@ def test_tables_stored_as_folders_stream_too(spark, scratch):
     lake = raw_lake(spark, f"{scratch}/tables", (VEHICLE,))
     assert spark.read.parquet(lake.data("vehicle_data")).count() == 2
     assert streaming_avg_speed_by_device(spark, f"{scratch}/tables").count() == 1
+
+
+def test_streaming_curation_equals_batch(spark, scratch):
+    from fleetlake.feeds import EMERGENCY
+    from fleetlake.operators.curate import validate_all
+    from fleetlake.streaming.curate import start_curation
+    rows = [("vehicle_data", V % ("a", "10:00:00")), ("gps_data", V % ("g", "10:00:00")), ("gps_data", "{bad"),
+            ("emergency_data", '{"id": "e", "deviceId": "d", "incidentId": "i", "type": " Police", '
+                               '"timestamp": "2025-11-18T10:00:00", "location": [51.5, -0.1], "status": "Active"}'),
+            ("other_topic", "{}")]
+    envelope(spark, rows).write.parquet(f"{scratch}/landing")
+    lake = LakeLayout(f"{scratch}/lake")
+    start_curation(spark, MessageSource(folder=f"{scratch}/landing"), lake).awaitTermination()
+    got = spark.read.parquet(lake.area("validated"))
+    want = validate_all(spark.read.parquet(f"{scratch}/landing"), FEEDS)
+    cols = ["topic", "partition", "offset", "id", "type", "reasons"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+    assert got.where("topic = 'emergency_data'").first()["type"] == "Police"
+    assert EMERGENCY.topic in {r["topic"] for r in got.select("topic").distinct().collect()}

@@ -45,15 +45,31 @@ def combined_wire(feeds: tuple[Feed, ...]) -> T.StructType:
     return T.StructType(list(fields.values()))
 
 
+def _text_time(field: Column, zone: str) -> Column:
+    """A time field kept as a variant, read as a time only when it holds JSON text.
+
+    Spark's JSON reader would take a number in a time field as seconds since the epoch;
+    for curation a number is a mistyped time. Text goes through the JSON reader's own
+    time parsing, so accepted layouts and zones are the same as everywhere else.
+    """
+    text = F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+    doc = F.to_json(F.struct(text.alias("t")))
+    return F.from_json(doc, "t timestamp", {"timeZone": zone}).getField("t")
+
+
 def parse_wire(messages: DataFrame, wire: T.StructType, zone: str = "UTC") -> DataFrame:
     """Envelope ids and value, plus the wire fields as columns and ``parsed`` (False when
-    the value is not one JSON object). Times are local times in ``zone``."""
+    the value is not one JSON object). Times are local times in ``zone`` and must be text."""
     names = _field_names(wire)
-    renamed = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, wire.fields)])
-    data = parse_object(F.col("value").cast("string"), wire, zone).cast(renamed)
+    times = {n for n, f in zip(names, wire.fields) if isinstance(f.dataType, T.TimestampType)}
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if n in times else f.dataType)
+                            for n, f in zip(names, wire.fields)])
+    renamed = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, read_as.fields)])
+    data = parse_object(F.col("value").cast("string"), read_as, zone).cast(renamed)
+    cols = [(_text_time(F.col("_w").getField(n), zone) if n in times else F.col("_w").getField(n)).alias(n)
+            for n in names]
     return (messages.select(*ENVELOPE_ID, "value", data.alias("_w"))
-            .select(*ENVELOPE_ID, "value", F.col("_w").isNotNull().alias("parsed"),
-                    *[F.col("_w").getField(n).alias(n) for n in names]))
+            .select(*ENVELOPE_ID, "value", F.col("_w").isNotNull().alias("parsed"), *cols))
 
 
 def _rule_ok(rule: Rule) -> Column:

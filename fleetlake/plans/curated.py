@@ -151,3 +151,9 @@ def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean vehicle speed by hour of day and weather condition, from aligned ticks."""
     return analytics.hourly_speed_profile(align_feed_ticks(spark, tables_dir))
+
+
+def weather_exposure_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes and kilometres each vehicle drove under each weather condition."""
+    return movement.weather_exposure(curated(spark, tables_dir, VEHICLE, unique=True),
+                                     curated(spark, tables_dir, WEATHER, unique=True))

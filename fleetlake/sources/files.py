@@ -56,7 +56,11 @@ def read_file_bytes(uris: pd.Series) -> pd.Series:
     from pyarrow import fs as pafs
 
     def one(uri: str) -> bytes:
-        filesystem, path = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
+        if "://" not in uri:
+            uri = uri.replace("file:", "file://", 1)
+        # Hadoop names S3 "s3a"; Arrow names it "s3".
+        uri = uri.replace("s3a://", "s3://", 1)
+        filesystem, path = pafs.FileSystem.from_uri(uri)
         with filesystem.open_input_stream(path) as fh:
             return fh.read()
     return uris.map(one)

@@ -157,3 +157,8 @@ def weather_exposure_by_device(spark: SparkSession, tables_dir: str) -> DataFram
     """Minutes and kilometres each vehicle drove under each weather condition."""
     return movement.weather_exposure(curated(spark, tables_dir, VEHICLE, unique=True),
                                      curated(spark, tables_dir, WEATHER, unique=True))
+
+
+def incident_response_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 0.01-degree cell: incidents, resolved incidents and median minutes to resolution."""
+    return analytics.incident_response_by_area(curated(spark, tables_dir, EMERGENCY, unique=True))

@@ -285,3 +285,37 @@ def test_delay_percentiles_within_rank_error(spark, tables_root):
         vals = delays[r["topic"]]
         assert r["timed"] == len(vals)
         assert rank_ok(vals, r["p50"], 0.5) and rank_ok(vals, r["p99"], 0.99)
+
+
+def test_incident_response_by_area(spark, tables_root):
+    tables = f"{tables_root}/sf0.01"
+    from fleetlake.plans.common import curated as curated_rows
+    from fleetlake.feeds import EMERGENCY
+    per = {}
+    for r in curated_rows(spark, tables, EMERGENCY, unique=True).collect():
+        d = per.setdefault(r["incidentId"], {"first": None, "at": None, "resolved": None})
+        if d["first"] is None or (r["timestamp"], r["id"]) < d["first"]:
+            d["first"], d["at"] = (r["timestamp"], r["id"]), (r["latitude"], r["longitude"])
+        if r["status"] == "Resolved" and (d["resolved"] is None or r["timestamp"] < d["resolved"]):
+            d["resolved"] = r["timestamp"]
+    cells = defaultdict(list)
+    counts = Counter()
+    for d in per.values():
+        cell = (math.floor(d["at"][0] * 100) / 100, math.floor(d["at"][1] * 100) / 100)
+        counts[cell] += 1
+        if d["resolved"] is not None:
+            cells[cell].append((d["resolved"] - d["first"][0]).total_seconds() / 60)
+    got = curated.incident_response_by_area(spark, tables).collect()
+    assert {(r["cell_lat"], r["cell_lon"]): r["incidents"] for r in got} == dict(counts)
+    for r in got:
+        vals = cells[(r["cell_lat"], r["cell_lon"])]
+        assert r["resolved"] == len(vals)
+        if vals:
+            # Minutes come out of Python and Spark with different rounding; match within 1e-9.
+            est = r["median_minutes_to_resolve"]
+            ordered = sorted(vals)
+            target = math.ceil(0.5 * len(ordered))
+            ranks = [i + 1 for i, v in enumerate(ordered) if abs(v - est) < 1e-9]
+            assert any(abs(k - target) <= 0.01 * len(ordered) + 1 for k in ranks)
+        else:
+            assert r["median_minutes_to_resolve"] is None

@@ -35,7 +35,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
-    if "RocksDB" not in (spark.conf.get(STATE_STORE_KEY, "") or "") and not spark.sparkContext.getConf().get(
+    # An explicit None default tells an unset provider from one set to Spark's own default.
+    if spark.conf.get(STATE_STORE_KEY, None) is None and not spark.sparkContext.getConf().get(
             STATE_STORE_KEY, None):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     return spark

@@ -27,7 +27,7 @@ from fleetlake.streaming.ingest import await_all, ingest_all
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="fleetlake", description=__doc__.split("\n")[0])
+    p = argparse.ArgumentParser(prog="fleetlake", description="Run the feed ingest, curation or a named job.")
     sub = p.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="land the feeds in the raw lake")
     cur = sub.add_parser("curate", help="keep the validated (curated and quarantined) table up to date")

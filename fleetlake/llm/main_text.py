@@ -46,6 +46,7 @@ NOISE = frozenset("ad ads advert adverts advertisement advertising banner breadc
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 
 _WORD = re.compile(r"[a-z]+")
+_UNFINISHED = re.compile(r"<[A-Za-z/!?]")
 
 
 class _Page(HTMLParser):
@@ -172,7 +173,9 @@ def main_text(html: str) -> str:
     """The main text of one page; empty if it has none."""
     page = _Page()
     page.feed(html)
-    page.close()
+    # A tag or comment that never ends isn't text.
+    if not _UNFINISHED.match(page.rawdata):
+        page.close()
     return page.text()
 
 

@@ -7,6 +7,7 @@ first finds the neighbourhoods in which distances vary:
 1. Copies of a shingle set count as one text (the one with the smallest id).
 2. A text can only have a partner if others hold the needed share of its shingles. Shingle
    hashes are dealt into buckets; each bucket tells how many shingles of each text occur elsewhere.
+   Half of all hashes suffice: no more shingles may be missing from them than from the whole text.
 3. Among the texts left, two partners share one of their rarest shingles (the prefix bound of set
    joins). Texts linked through those form a neighbourhood.
 4. In a neighbourhood, pivots create Voronoi regions. With r the largest distance of a link, a text
@@ -61,13 +62,21 @@ def _keys(sizes: np.ndarray, members: np.ndarray) -> np.ndarray:
     return out
 
 
+def _lower(sizes: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members in the lower half of all hashes, and how many each set has."""
+    low = members < np.uint64(1 << 63)
+    upto = np.append(0, np.cumsum(low))
+    ends = np.append(0, np.cumsum(sizes))
+    return upto[ends[1:]] - upto[ends[:-1]], members[low]
+
+
 def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for ids, sizes, members in _sets(batch, width):
             keys = _keys(sizes, members).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(sizes.astype(np.int64)), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
-                names=["_id", "_n", "_a", "_b"])
+                [pa.array(ids), pa.array(sizes.astype(np.int64)), pa.array(_lower(sizes, members)[0].astype(np.int64)),
+                 pa.array(keys[:, 0]), pa.array(keys[:, 1])], names=["_id", "_n", "_half", "_a", "_b"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -89,7 +98,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, bits: int, frequent) -
             _, first = np.unique(keys[by_id, 0], return_index=True)
             kept = np.zeros(len(ids), bool)
             kept[by_id[first]] = True
-            kept &= sizes > 0
+            sizes, members = _lower(sizes, members)
             owner = np.repeat(np.arange(len(ids)), sizes)
             stay = kept[owner]
             owner, values = owner[stay], members[stay]
@@ -101,7 +110,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, bits: int, frequent) -
                 serial += 1
                 yield _bucket_row(-1 - serial % (1 << bits), ids[has], keys[has, 0], counts[has], values[:0])
                 owner, values = owner[~often], values[~often]
-            bucket = (values >> np.uint64(64 - bits)).astype(np.uint16) if bits else np.zeros(len(values), np.uint16)
+            bucket = (values >> np.uint64(63 - bits)).astype(np.uint16)
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
             for k in range(1 << bits):
@@ -218,13 +227,15 @@ def _joined(table: pa.Table, percent: int) -> pa.Table:
 
 def _candidates(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Ids of sets whose shingles occur elsewhere often enough for a link."""
-    rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("_half"), F.lit(0))).first()
     bits = max(3, int(np.ceil(np.log2(max(total / BUCKET, 1)))))
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, width, rows))
     shared = (texts.mapInArrow(partial(_dealt, width=width, bits=bits, frequent=frequent), _BUCKET_COLUMNS)
               .groupBy("_bucket").applyInArrow(_shared, "_id bigint, _shared bigint")
               .groupBy("_id").agg(F.sum("_shared").alias("_shared")))
-    return shared.join(sets.select("_id", "_n"), "_id").where(f"100 * _shared >= {percent} * _n").select("_id")
+    missing = F.floor(F.col("_n") * (100 - percent) / 100)
+    return sets.join(shared, "_id", "left").where(
+        F.coalesce("_shared", F.lit(0)) + missing >= F.col("_half")).select("_id")
 
 
 def _linked(sets: DataFrame, percent: int) -> DataFrame:
@@ -264,18 +275,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     ready(docs.sparkSession)
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("_id"),
                                                            F.col(text_column).alias("_text"))
-    sets = written(texts.mapInArrow(partial(_profile, width=width), "_id bigint, _n bigint, _a bigint, _b bigint")
+    sets = written(texts.mapInArrow(partial(_profile, width=width), "_id bigint, _n bigint, _half bigint, _a bigint, _b bigint")
                    .distinct(), "shingle-sets")
-    first = sets.where("_n > 0").groupBy("_a", "_b").agg(F.min("_id").alias("_first"), F.max("_n").alias("_n"))
+    first = sets.where("_n > 0").groupBy("_a", "_b").agg(F.min("_id").alias("_first"), F.max("_n").alias("_n"),
+                                                          F.max("_half").alias("_half"))
     first = written(first, "distinct-sets")
-    found = written(_candidates(texts, first.select(F.col("_first").alias("_id"), "_n"), width, percent), "candidates")
+    found = written(_candidates(texts, first.select(F.col("_first").alias("_id"), "_n", "_half"), width, percent), "candidates")
     members = written(only_ids(texts, found, "_id").mapInArrow(
         partial(_members, width=width), "_id bigint, _members array<bigint>")
         .dropDuplicates(["_id"]).withColumn("_n", F.size("_members")), "candidate-sets")
     links = _linked(members, percent)
     groups = connected_components(links.select(F.col("_id").alias("node"), F.col("_with").alias("group"))
                                   .union(links.select("_with", "_with")))
-    rows = (sets.join(first.drop("_n"), ["_a", "_b"], "left")
+    rows = (sets.join(first.drop("_n", "_half"), ["_a", "_b"], "left")
             .withColumn("_first", F.coalesce("_first", "_id"))
             .join(groups.withColumnRenamed("node", "_first"), "_first", "left"))
     rows = rows.select(F.col("_id").alias(id_column), F.col("_n").alias("n_shingles"),

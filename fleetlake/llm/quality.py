@@ -122,11 +122,11 @@ def fitted(labelled: DataFrame) -> Model:
                                              names=["_bad", "_row"])
 
     learned = labelled.mapInArrow(rows, "_bad bigint, _row array<double>").collect()
-    x = np.array([r["_row"] for r in learned]).reshape(len(learned), -1)
+    width = features(np.zeros(0, np.uint8), np.zeros(1, np.int64), words, odds).shape[1]
+    x = np.array([r["_row"] for r in learned], float).reshape(len(learned), width)
     y = np.array([r["_bad"] for r in learned], float)
     if not len(x) or y.min() == y.max():
         # Nothing to tell apart: every text gets the same evidence.
-        width = features(np.zeros(0, np.uint8), np.zeros(1, np.int64), words, odds).shape[1]
         base = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5 + (not len(y))))
         return Model(words, odds, np.zeros(width), np.ones(width), np.append(base, np.zeros(width)))
     mean, scale = x.mean(0), x.std(0) + 1e-6

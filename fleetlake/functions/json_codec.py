@@ -6,8 +6,8 @@ else (empty, null, truncated, an array, trailing text, two objects) yields a row
 nulls. Inside an object, names match case-sensitively, unknown names are dropped,
 and a field whose JSON type does not fit its column becomes null on its own.
 
-Strictness costs one parse: the text is wrapped in ``[ ]`` and read as an array of
-the target struct, which makes the JSON reader reject trailing content.
+Strictness costs one parse: the text is read as the only element of an array, with a mark
+behind it. Text that closes the array early never gets the reader to the mark.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Reader options: strict JSON (no single quotes); times in UTC unless a zone is given.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# Reader options: strict JSON (no single quotes, NaN or Infinity); times in UTC unless a zone is given.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_value(df: DataFrame, column: str = "value", into: str = "value") -> DataFrame:
@@ -33,9 +33,10 @@ def is_one_object(text: Column) -> Column:
 def parse_object(text: Column, struct: T.StructType, zone: str = "UTC") -> Column:
     """Parse ``text`` as exactly one JSON object into ``struct``; NULL when it is not one."""
     options = dict(STRICT_JSON, timeZone=zone)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(struct), options)
-    ok = is_one_object(text) & (F.size(wrapped) == 1)
-    return F.when(ok, F.get(wrapped, 0))
+    holder = T.StructType([T.StructField("_v", T.ArrayType(struct)), T.StructField("_end", T.IntegerType())])
+    wrapped = F.from_json(F.concat(F.lit('{"_v":['), text, F.lit('],"_end":1}')), holder, options)
+    ok = is_one_object(text) & (F.size(wrapped["_v"]) == 1) & (wrapped["_end"] == 1)
+    return F.when(ok, F.get(wrapped["_v"], 0))
 
 
 def parse_feed(df: DataFrame, schema: T.StructType, column: str = "value",

@@ -33,6 +33,9 @@ def incident_hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 7, m
     one row per hotspot: ``hotspot``, centre ``center_lat``/``center_lon`` and
     ``incidents`` assigned to it.
     """
+    if incidents.isEmpty():
+        return incidents.sparkSession.createDataFrame(
+            [], "hotspot int, center_lat double, center_lon double, incidents bigint")
     points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(incidents)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="hotspot").fit(points)
     centers = model.clusterCenters()

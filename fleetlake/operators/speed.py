@@ -21,7 +21,7 @@ FLAGSHIP_SINCE = "2025-11-18"
 
 def since_bound(date: str | dt.date) -> Column:
     """Midnight (UTC) of ``date`` as a timestamp literal."""
-    return F.lit(dt.datetime.combine(dt.date.fromisoformat(str(date)), dt.time()))
+    return F.lit(dt.datetime.combine(dt.date.fromisoformat(str(date)), dt.time(), dt.timezone.utc))
 
 
 def filter_since(df: DataFrame, date: str | dt.date, column: str = "timestamp",

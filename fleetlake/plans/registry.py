@@ -78,7 +78,7 @@ def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The saved mark the registry copy resumes from.
-DEVICES_LAST_MARK = dt.datetime(2025, 10, 1)
+DEVICES_LAST_MARK = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def read_incremental(spark: SparkSession, table: DataFrame, column: str, target: str,
@@ -86,18 +86,21 @@ def read_incremental(spark: SparkSession, table: DataFrame, column: str, target:
     """Copy rows new or changed since the saved mark into ``target``; save the new mark.
 
     The high mark is the greatest ``column`` present when the run starts; rows with
-    ``mark < column <= high`` are written, and only after that write commits is the
-    mark saved, so a failed run simply repeats. Returns the copied rows.
+    ``mark < column <= high`` are written to a folder of ``target`` named after the old mark,
+    and only after that write commits is the mark saved: a run that failed writes the same
+    folder again. Marks are UTC. Returns the rows that this run copied.
     """
     saved = read_text_file(spark, mark_file)
-    after = dt.datetime.fromisoformat(saved) if saved else first_mark
-    high = table.agg(F.max(column)).first()[0]
+    after = dt.datetime.fromisoformat(saved.strip()) if saved else first_mark
+    high = table.agg(F.unix_micros(F.max(column))).first()[0]
+    high = high if high is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=high)
     if high is None or (after is not None and high <= after):
         return table.limit(0)
     changed = changes.incremental_slice(table, column, after, high)
-    changed.write.mode("append").parquet(target)
+    folder = f"{target}/after={after.strftime('%Y%m%dT%H%M%S%f') if after else 'start'}"
+    changed.write.mode("overwrite").parquet(folder)
     write_text_file(spark, mark_file, high.isoformat())
-    return spark.read.schema(table.schema).parquet(target)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def read_devices_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,16 +35,23 @@ def _qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+class ForeignTable(RuntimeError):
+    """A managed table already has the name that a lake folder would get."""
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str,
                    schema: T.StructType) -> None:
     """Create the external table, or update it: new columns are added at the end, a moved
-    folder re-points it, and cached metadata is refreshed."""
+    folder re-points it, and cached metadata is refreshed. No table is ever dropped; a managed
+    one of the same name belongs to someone else and stops the crawl."""
     name = _qualified(database, table)
     if spark.catalog.tableExists(f"{database}.{table}"):
-        location = next((r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-                         if r.col_name == "Location"), None)
-        if location and location.rstrip("/").split(":", 1)[-1] != path.rstrip("/").split(":", 1)[-1]:
-            spark.sql(f"DROP TABLE {name}")
+        known = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if known.get("Type") != "EXTERNAL":
+            raise ForeignTable(f"{database}.{table} isn't an external table")
+        location = known.get("Location", "")
+        if location.rstrip("/").split(":", 1)[-1] != path.rstrip("/").split(":", 1)[-1]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)
     else:

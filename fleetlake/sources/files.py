@@ -119,9 +119,9 @@ def select_files(files: DataFrame, pattern: str, min_age: str | None = None, as_
     ``1 hour``) and ``as_of``, that were last modified at least that long before ``as_of``.
 
     ``path_pattern`` additionally matches the whole path."""
-    out = files.where(file_name(F.col("path")).rlike(f"^(?:{pattern})$"))
+    out = files.where(file_name(F.col("path")).rlike(rf"\A(?:{pattern})\z"))
     if path_pattern:
-        out = out.where(F.col("path").rlike(f"^(?:{path_pattern})$"))
+        out = out.where(F.col("path").rlike(rf"\A(?:{path_pattern})\z"))
     if min_age is not None:
         cutoff = F.lit(as_of) - F.expr(f"INTERVAL {min_age}") if as_of is not None else \
             F.current_timestamp() - F.expr(f"INTERVAL {min_age}")
@@ -146,11 +146,11 @@ def file_lines(files: DataFrame, keep_time: bool = False) -> DataFrame:
 # --- CSV -------------------------------------------------------------------------------
 
 def _field_pattern(sep: str, quote: str) -> str:
-    """One field per match, each led by its separator: a quoted field (a doubled quote is a
-    quote) or a run without separators or quotes. A separator is put before the line, so
-    no match is empty."""
+    """One field per match, each led by its separator: a field quoted as a whole (a doubled
+    quote is a quote) or else everything up to the next separator. A separator is put before
+    the line, so no match is empty. Possessive runs keep long fields from filling the stack."""
     s, q = re.escape(sep), re.escape(quote)
-    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}{q}]*)"
+    return f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={s}|$)|[^{s}]*+)"
 
 
 def csv_fields(line: Column, sep: str = ",", quote: str = '"') -> Column:
@@ -163,7 +163,8 @@ def csv_value(raw: Column, quote: str = '"', null_value: str | None = None) -> C
     field, or one equal to ``null_value``, is NULL; a quoted field never is."""
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), re.escape(quote * 2), quote)
     empty = raw == "" if null_value is None else (raw == "") | (raw == null_value)
-    return F.when(raw.startswith(quote), inner).when(empty, F.lit(None)).otherwise(raw)
+    quoted = raw.startswith(quote) & raw.endswith(quote) & (F.length(raw) > 1)
+    return F.when(quoted, inner).when(empty, F.lit(None)).otherwise(raw)
 
 
 def _csv_lines(files: DataFrame, skip_lines: int) -> DataFrame:
@@ -220,8 +221,8 @@ def json_records(files: DataFrame, schema: T.StructType) -> DataFrame:
 def to_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Numeric text or a decimal rounded half away from zero to ``scale``; NULL when not
     numeric or too wide for ``precision``."""
-    exact = text.try_cast(T.DecimalType(38, 10))
-    return F.round(exact, scale).try_cast(T.DecimalType(precision, scale))
+    # The cast itself rounds, once, half away from zero.
+    return text.try_cast(T.DecimalType(precision, scale))
 
 
 def to_login_time(text: Column, formats=LOGIN_FORMATS) -> Column:
@@ -238,14 +239,14 @@ def access_log_records(files: DataFrame) -> DataFrame:
     its names gives no record.
     """
     lines = files.select(F.col("path").alias("file"), split_lines(file_text(files)).alias("_lines"))
-    idx = F.sequence(F.lit(0), F.size("_lines") - 1)
-    directives = F.filter(idx, lambda i: F.get(F.col("_lines"), i).startswith("#Fields:"))
-    lines = lines.withColumn("_fields_at", directives)
-    rows = lines.select("file", "_lines", "_fields_at", F.posexplode("_lines").alias("pos", "text"))
-    names_line = F.try_element_at(F.filter("_fields_at", lambda i: i <= F.col("pos")), F.lit(-1))
+    # Each line carries only its file's few directives, so memory grows with the lines.
+    numbered = F.transform("_lines", lambda text, at: F.struct(at.alias("at"), text.alias("text")))
+    lines = lines.withColumn("_directives", F.filter(numbered, lambda x: x["text"].startswith("#Fields:")))
+    rows = lines.select("file", "_directives", F.posexplode("_lines").alias("pos", "text"))
+    above = F.try_element_at(F.filter("_directives", lambda x: x["at"] <= F.col("pos")), F.lit(-1))
     rows = rows.where(~F.col("text").startswith("#")).select(
         "file", (F.col("pos") + 1).cast("int").alias("line"),
-        F.split(F.trim(F.regexp_replace(F.get(F.col("_lines"), names_line), r"^#Fields:", "")), " +").alias("names"),
+        F.split(F.trim(F.regexp_replace(above["text"], r"^#Fields:", "")), " +").alias("names"),
         F.split(F.col("text"), " ").alias("values"))
     return rows.where(F.col("names").isNotNull() & (F.size("names") == F.size("values")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
-from fleetlake.operators import align, analytics, eta, hotspots, movement
+from fleetlake.operators import alerts, align, analytics, eta, hotspots, images, movement, roads
 from fleetlake.plans.common import curated, lake_for, read_table
 from fleetlake.session import new_work_dir
 from fleetlake.sinks import export
@@ -162,3 +162,21 @@ def weather_exposure_by_device(spark: SparkSession, tables_dir: str) -> DataFram
 def incident_response_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 0.01-degree cell: incidents, resolved incidents and median minutes to resolution."""
     return analytics.incident_response_by_area(curated(spark, tables_dir, EMERGENCY, unique=True))
+
+
+def road_segment_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast vehicles get from one camera to the next, by hour of day."""
+    return roads.road_segment_speeds(curated(spark, tables_dir, TRAFFIC, unique=True))
+
+
+def incident_proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that came near an active emergency that another vehicle reported."""
+    reports = curated(spark, tables_dir, EMERGENCY, unique=True).where("status = 'Active' AND type IS NOT NULL")
+    return alerts.proximity_alerts(reports, curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def extract_camera_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots of the traffic cameras as image files named by their digest, and the index of them."""
+    found = images.camera_images(curated(spark, tables_dir, TRAFFIC, unique=True))
+    images.save_images(found, new_work_dir(spark, "snapshots"))
+    return found

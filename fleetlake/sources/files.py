@@ -50,17 +50,21 @@ def list_all_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]
     return out
 
 
+def arrow_location(uri: str):
+    """Arrow's file system for a Hadoop URI or path, and the path in it."""
+    from pyarrow import fs as pafs
+
+    if "://" not in uri:
+        uri = uri.replace("file:", "file://", 1)
+    # Hadoop names S3 "s3a"; Arrow names it "s3".
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 @F.pandas_udf(T.BinaryType())
 def read_file_bytes(uris: pd.Series) -> pd.Series:
     """Whole-file bytes read on the executors through Arrow's file systems (local, HDFS, S3)."""
-    from pyarrow import fs as pafs
-
     def one(uri: str) -> bytes:
-        if "://" not in uri:
-            uri = uri.replace("file:", "file://", 1)
-        # Hadoop names S3 "s3a"; Arrow names it "s3".
-        uri = uri.replace("s3a://", "s3://", 1)
-        filesystem, path = pafs.FileSystem.from_uri(uri)
+        filesystem, path = arrow_location(uri)
         with filesystem.open_input_stream(path) as fh:
             return fh.read()
     return uris.map(one)
@@ -216,6 +220,13 @@ def json_records(files: DataFrame, schema: T.StructType) -> DataFrame:
                     *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields]))
 
 
+def json_rejects(files: DataFrame) -> DataFrame:
+    """``file, line, text`` of the lines that aren't one JSON object."""
+    lines = file_lines(files.where(F.length("content") > 0))
+    any_field = T.StructType([T.StructField("_", T.StringType())])
+    return lines.where(parse_object(F.col("text"), any_field).isNull())
+
+
 # --- Typing -----------------------------------------------------------------------------
 
 def to_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -1,4 +1,4 @@
-"""Remaining time to destination: training rows from arrived trips and a tree model.
+"""Remaining time to destination: a tree model learned from arrived trips, for every fix.
 
 Every fix of a drive that reached the destination is labelled with the seconds left
 until its arrival fix; a drive ends at an arrival or at a pause of over ten minutes. Features are the position, the straight-line distance still to
@@ -29,7 +29,7 @@ MAX_GAP_SECONDS = 600.0
 
 
 def training_rows(fixes: DataFrame, weather: DataFrame, max_gap_seconds: float = MAX_GAP_SECONDS) -> DataFrame:
-    """Fixes of drives that ended at the destination, with ``seconds_left`` and the features.
+    """All fixes with the features and ``seconds_left``, which is NULL where no arrival followed.
 
     A drive is a run of a device's fixes with no pause over ``max_gap_seconds`` and no
     arrival before its last fix; only drives ending with an arrival are labelled.
@@ -42,7 +42,7 @@ def training_rows(fixes: DataFrame, weather: DataFrame, max_gap_seconds: float =
     seq = with_previous(gaps.drop("step", "prev_timestamp", "prev_arrived"), [], flags=["starts"])
     seq = seq.withColumn("trip", F.col("starts_before") + F.col("starts").cast("long"))
     arrivals = seq.groupBy("deviceId", "trip").agg(F.max(F.when(F.col("arrived"), F.col("timestamp"))).alias("arrival"))
-    labelled = (seq.join(arrivals, ["deviceId", "trip"]).where(F.col("arrival").isNotNull())
+    labelled = (seq.join(arrivals, ["deviceId", "trip"])
                 .withColumn("seconds_left", seconds_between(F.col("arrival"), F.col("timestamp")))
                 .withColumn("km_to_go", haversine_km(F.col("latitude"), F.col("longitude"),
                                                      F.lit(DESTINATION[0]), F.lit(DESTINATION[1]))))
@@ -52,9 +52,11 @@ def training_rows(fixes: DataFrame, weather: DataFrame, max_gap_seconds: float =
 
 
 def held_out(rows: DataFrame, buckets: int = 5) -> DataFrame:
-    """Adds ``split``: ``test`` for one hash bucket of trips out of ``buckets``, else ``train``."""
+    """Adds ``split``: ``test`` for one hash bucket of trips out of ``buckets``, else ``train``;
+    ``open`` for fixes without a label, which are only predicted."""
     bucket = F.pmod(F.xxhash64("deviceId", "trip"), F.lit(buckets))
-    return rows.withColumn("split", F.when(bucket == 0, F.lit("test")).otherwise(F.lit("train")))
+    return rows.withColumn("split", F.when(F.col("seconds_left").isNull(), F.lit("open"))
+                           .when(bucket == 0, F.lit("test")).otherwise(F.lit("train")))
 
 
 def fit_and_predict(rows: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 11) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from fleetlake.operators.curate import curated_rows, validate_all
 from fleetlake.operators.dedup import keep_first
 from fleetlake.session import new_work_dir, prepare_session, work_root
 from fleetlake.sinks.lake import LakeLayout
+from fleetlake.sources.files import list_all_files
 from fleetlake.sources.messages import table_source
 from fleetlake.streaming.ingest import ingest_all
 
@@ -30,9 +32,10 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # One raw lake per (work root, tables folder) in this process; each feed is ingested into
-# it on first use. The ingest is checkpointed, so a refresh only processes new files.
+# it on first use and again when message files were added. The ingest is checkpointed, so it
+# only processes new files.
 _LAKES: dict[tuple[str, str], LakeLayout] = {}
-_INGESTED: dict[tuple[str, str], set[str]] = {}
+_INGESTED: dict[tuple[str, str], dict[str, str]] = {}
 # Jobs may run from several threads of one session; shared lake steps run one at a time.
 _LOCK = threading.RLock()
 
@@ -42,6 +45,12 @@ def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     return (work_root(spark), tables_dir.rstrip("/"))
 
 
+def _state(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the message files there are now; it changes when messages arrive."""
+    found = sorted(list_all_files(spark, f"{tables_dir.rstrip('/')}/{MESSAGES}.parquet"))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
 def lake_for(spark: SparkSession, tables_dir: str) -> LakeLayout:
     """The lake folder that holds what the jobs derive from ``tables_dir``."""
     key = _key(spark, tables_dir)
@@ -55,17 +64,17 @@ def raw_lake(spark: SparkSession, tables_dir: str, feeds: tuple[Feed, ...] = FEE
              refresh: bool = False) -> LakeLayout:
     """The raw lake fed from ``tables_dir``'s messages, with ``feeds`` ingested.
 
-    With ``refresh``, the feeds' ingest runs again from its checkpoints and lands only
-    messages that arrived since.
+    When messages arrived since the last call, or with ``refresh``, the feeds' ingest runs again
+    from its checkpoints and lands only those.
     """
-    key = _key(spark, tables_dir)
+    key, state = _key(spark, tables_dir), _state(spark, tables_dir)
     lake = lake_for(spark, tables_dir)
     with _LOCK:
-        done = _INGESTED.setdefault(key, set())
-        missing = tuple(f for f in feeds if refresh or f.name not in done)
+        done = _INGESTED.setdefault(key, {})
+        missing = tuple(f for f in feeds if refresh or done.get(f.name) != state)
         if missing:
             ingest_all(spark, table_source(key[1], MESSAGES, spark), lake, missing)
-            done.update(f.name for f in missing)
+            done.update({f.name: state for f in missing})
     return lake
 
 
@@ -75,7 +84,7 @@ def raw_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.raw).parquet(lake.data(feed.name))
 
 
-_VALIDATED: set[tuple[str, str]] = set()
+_VALIDATED: set[str] = set()
 
 
 def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
@@ -84,19 +93,19 @@ def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     All feeds are validated in one pass over the messages and written once per lake,
     partitioned by ``topic`` and ``accepted``: a reader of one feed, or of one side,
     prunes every other folder, and no message is parsed twice. The folder belongs to
-    this lake alone, so a write interrupted by a failure is simply redone.
+    this lake and the messages there are now: later ones give a new folder, and a write
+    interrupted by a failure is simply redone.
     """
-    key = _key(spark, tables_dir)
-    path = lake_for(spark, tables_dir).area("validated")
+    path = lake_for(spark, tables_dir).area(f"validated/{_state(spark, tables_dir)}")
     with _LOCK:
-        if key not in _VALIDATED:
+        if path not in _VALIDATED:
             validate_all(messages(spark, tables_dir), FEEDS).write.mode("overwrite").partitionBy(
                 "topic", "accepted").parquet(path)
-            _VALIDATED.add(key)
+            _VALIDATED.add(path)
     return spark.read.parquet(path).where(F.col("topic") == feed.topic)
 
 
-_UNIQUE: set[tuple[str, str, str]] = set()
+_UNIQUE: set[str] = set()
 
 
 def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = False,
@@ -108,12 +117,11 @@ def curated(spark: SparkSession, tables_dir: str, feed: Feed, unique: bool = Fal
     """
     rows = curated_rows(validated(spark, tables_dir, feed), feed, with_envelope=True)
     if unique:
-        key = _key(spark, tables_dir) + (feed.name,)
-        path = lake_for(spark, tables_dir).area(f"curated_unique/{feed.name}")
+        path = lake_for(spark, tables_dir).area(f"curated_unique/{_state(spark, tables_dir)}/{feed.name}")
         with _LOCK:
-            if key not in _UNIQUE:
+            if path not in _UNIQUE:
                 keep_first(rows, ["id"], ["partition", "offset"]).write.mode("overwrite").parquet(path)
-                _UNIQUE.add(key)
+                _UNIQUE.add(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     if not with_envelope:
         rows = rows.drop("topic", "partition", "offset")

@@ -19,6 +19,9 @@ def test_eta_beats_the_mean_on_held_out_trips(spark, tables_root):
         F.avg(F.abs(F.lit(mean) - F.col("seconds_left"))), F.count(F.lit(1))).first()
     assert n > 100
     assert model_mae < 0.6 * base_mae
+    # Vehicles still on the road get a prediction too.
+    still_driving = preds.where(F.col("split") == "open")
+    assert not still_driving.isEmpty() and preds.where(F.col("predicted_seconds").isNull()).isEmpty()
     # Labels are times still to drive: never negative, never beyond a day-long drive.
     assert preds.where((F.col("seconds_left") < 0) | (F.col("seconds_left") > 86400)).isEmpty()
 

@@ -8,6 +8,9 @@ and a field whose JSON type does not fit its column becomes null on its own.
 
 Strictness costs one parse: the text is read as the only element of an array, with a mark
 behind it. Text that closes the array early never gets the reader to the mark.
+
+A time must be JSON text. Spark's reader would take a number for seconds since the epoch, so
+time fields are read as text first.
 """
 
 from __future__ import annotations
@@ -30,13 +33,34 @@ def is_one_object(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.lit(False))
 
 
+# A full local time, as nearly all messages write it.
+LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+
+
+def _text_time(text: Column, zone: str) -> Column:
+    """The time that ``text`` names, local to ``zone`` unless it names its own; numbers give NULL.
+
+    Full local times are cast; other layouts go through the JSON reader's own time parsing.
+    """
+    doc = F.to_json(F.struct(text.alias("t")))
+    other = F.from_json(doc, "t timestamp", {"timeZone": zone}).getField("t")
+    return (F.when(text.rlike(LOCAL_TIME), F.concat(text, F.lit(zone)).try_cast("timestamp"))
+            .when(text.rlike(r"\A\s*\d{4,}-"), other))
+
+
 def parse_object(text: Column, struct: T.StructType, zone: str = "UTC") -> Column:
     """Parse ``text`` as exactly one JSON object into ``struct``; NULL when it is not one."""
     options = dict(STRICT_JSON, timeZone=zone)
-    holder = T.StructType([T.StructField("_v", T.ArrayType(struct)), T.StructField("_end", T.IntegerType())])
+    times = [f.name for f in struct.fields if isinstance(f.dataType, T.TimestampType)]
+    read_as = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType)
+                            for f in struct.fields])
+    holder = T.StructType([T.StructField("_v", T.ArrayType(read_as)), T.StructField("_end", T.IntegerType())])
     wrapped = F.from_json(F.concat(F.lit('{"_v":['), text, F.lit('],"_end":1}')), holder, options)
     ok = is_one_object(text) & (F.size(wrapped["_v"]) == 1) & (wrapped["_end"] == 1)
-    return F.when(ok, F.get(wrapped["_v"], 0))
+    row = F.get(wrapped["_v"], 0)
+    for name in times:
+        row = row.withField(f"`{name}`", _text_time(F.get(wrapped["_v"], 0).getField(name), zone))
+    return F.when(ok, row)
 
 
 def parse_feed(df: DataFrame, schema: T.StructType, column: str = "value",

@@ -1,14 +1,14 @@
 """Removing repeated deliveries.
 
 A broker redelivers a message as an identical copy at a later offset. Dedup keeps,
-for each key, the copy with the least ordering value. It is one aggregation keyed by
-the message id: ids are unique except for their copies, so no key is hot, and
-``min_by`` keeps the whole chosen row without a second pass.
+for each key, the copy with the least ordering value. Ids are unique except for their copies,
+so no key is hot and hardly any row goes: rows are shuffled once and sorted once behind the
+shuffle, which an aggregation of whole rows would do before it as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,17 +18,14 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], keep_null_keys:
     With ``keep_null_keys``, rows where any key is NULL are all kept instead of forming
     one group.
     """
-    rest = [c for c in df.columns if c not in keys]
     if keep_null_keys:
         null_key = F.lit(False)
         for k in keys:
             null_key = null_key | F.col(k).isNull()
         nulls = df.where(null_key)
         df = df.where(~null_key)
-    firsts = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"))
-              .select(*keys, *[F.col("_first").getField(c).alias(c) for c in rest])
-              .select(*df.columns))
+    before = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*order))
+    firsts = df.withColumn("_before", before).where(F.col("_before").isNull()).drop("_before")
     return firsts.unionByName(nulls) if keep_null_keys else firsts
 
 

@@ -34,6 +34,21 @@ def test_objects_parse_and_mistyped_field_is_null_alone(spark):
     assert rows[2]["id"] == "3.1" and rows[2]["speed"] == 12.0 and rows[2]["ts"] is None
 
 
+def test_only_text_is_a_time(spark):
+    texts = ['5', '1763424000', '1.5e9', 'true', '"5"', '"2025-11-18"', '"2025-11-18 01:02:03"', '"2025-11-18T01:02:03.5"',
+             '"2025-11-18T01:02:03+01:00"', '"2025-13-18T01:02:03"']
+    day = dt.datetime(2025, 11, 18)
+    got = [r["ts"] for r in parse(spark, ['{"id":"a","ts":%s}' % t for t in texts])]
+    assert got == [None] * 5 + [day, day.replace(hour=1, minute=2, second=3), day.replace(
+        hour=1, minute=2, second=3, microsecond=500_000), day.replace(hour=0, minute=2, second=3), None]
+
+
+def test_times_are_local_to_the_given_zone(spark):
+    for text in ("2025-07-01T12:00:00", "2025-07-01 12:00:00"):
+        row = spark.range(1).select(parse_object(F.lit('{"ts":"%s"}' % text), SCHEMA, "Europe/London").alias("r")).first()["r"]
+        assert row["ts"] == dt.datetime(2025, 7, 1, 11)
+
+
 def test_invalid_utf8_gives_row_of_nulls(spark):
     df = spark.createDataFrame([(bytearray(b'{"id": "\xff\xfe"}'),), (bytearray(b'{"id": "ok"}'),)],
                                "value binary")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from fleetlake.sinks.export import COMPACTED_FROM, copy_new_files
 from fleetlake.sinks.lake import list_children
 
 CATALOG_COLUMNS = T.StructType([
@@ -39,19 +40,32 @@ class ForeignTable(RuntimeError):
     """A managed table already has the name that a lake folder would get."""
 
 
+def _same_folder(one: str, other: str) -> bool:
+    return one.rstrip("/").split(":", 1)[-1] == other.rstrip("/").split(":", 1)[-1]
+
+
+def _compacted_from(spark: SparkSession, name: str) -> str:
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return properties.get(COMPACTED_FROM, "")
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str,
                    schema: T.StructType) -> None:
     """Create the external table, or update it: new columns are added at the end, a moved
-    folder re-points it, and cached metadata is refreshed. No table is ever dropped; a managed
-    one of the same name belongs to someone else and stops the crawl."""
+    folder re-points it, and cached metadata is refreshed. A table that reads a compacted copy of
+    the folder goes on reading it, with the files that came since. No table is ever dropped; a
+    managed one of the same name belongs to someone else and stops the crawl."""
     name = _qualified(database, table)
     if spark.catalog.tableExists(f"{database}.{table}"):
         known = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         if known.get("Type") != "EXTERNAL":
             raise ForeignTable(f"{database}.{table} isn't an external table")
         location = known.get("Location", "")
-        if location.rstrip("/").split(":", 1)[-1] != path.rstrip("/").split(":", 1)[-1]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if not _same_folder(location, path):
+            if _same_folder(_compacted_from(spark, name), path):
+                copy_new_files(spark, path, location, schema)
+            else:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)
     else:

@@ -95,7 +95,8 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a saved mark or a pointer), replacing any old one atomically."""
+    """Write a small text file (a saved mark), replacing any old one by a rename over it, which is
+    atomic where the file system's own rename is."""
     fs, jpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
@@ -104,9 +105,12 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

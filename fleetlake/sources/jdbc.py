@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, after: dt.datetime | None, high: dt.datetime, parts: int,
@@ -36,11 +37,26 @@ def range_predicates(column: str, after: dt.datetime | None, high: dt.datetime,
     return preds
 
 
+def least_time(spark: SparkSession, url: str, table: str, column: str, like: dt.datetime,
+               properties: dict | None = None) -> dt.datetime | None:
+    """The table's least ``column``, in the zone of ``like``; None when there are no rows."""
+    query = f"(SELECT MIN({column}) AS low FROM {table}) least_time"
+    micros = spark.read.jdbc(url, query, properties=properties or {}).select(F.unix_micros("low")).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=like.tzinfo) + dt.timedelta(microseconds=micros)
+
+
 def read_jdbc_incremental(spark: SparkSession, url: str, table: str, column: str,
                           after: dt.datetime | None, high: dt.datetime, parts: int = 8,
                           properties: dict | None = None) -> DataFrame:
-    """Rows of a database table with ``after < column <= high``, read in ``parts`` ranges."""
-    return spark.read.jdbc(url, table, predicates=range_predicates(column, after, high, parts),
+    """Rows of a database table with ``after < column <= high``, read in ``parts`` ranges.
+
+    A first copy (no ``after``) splits the time from the table's oldest row on, so its history
+    is spread over all connections.
+    """
+    low = least_time(spark, url, table, column, high, properties) if after is None else None
+    if low is not None and low >= high:
+        low = None
+    return spark.read.jdbc(url, table, predicates=range_predicates(column, after, high, parts, low),
                            properties=properties or {})
 
 

@@ -71,6 +71,22 @@ def test_range_predicates_cover_the_interval_once():
                    "SET email = s.email WHEN NOT MATCHED THEN INSERT (id, email) VALUES (s.id, s.email)")
 
 
+def test_a_first_copy_splits_the_whole_history(spark):
+    from types import SimpleNamespace
+    from fleetlake.sources.jdbc import read_jdbc_incremental
+    calls = []
+
+    def jdbc(url, table, predicates=None, properties=None):
+        """Stands in for a database whose oldest row is of 2021."""
+        calls.append(predicates)
+        return spark.createDataFrame([(dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc),)], "low timestamp")
+
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
+    for high in (dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)):
+        read_jdbc_incremental(session, "jdbc:x", "devices", "u", None, high, parts=4)
+        assert [p[-28:-17] for p in calls[-1]] == ["'2022-01-01", "'2023-01-01", "'2024-01-01", "'2025-01-01"]
+
+
 def test_change_stream_replica_equals_batch_apply(spark, scratch):
     from fleetlake.operators import changes
     from fleetlake.sinks.snapshots import SnapshotTable

@@ -18,6 +18,8 @@ from fleetlake.operators.reshape import filter_pattern
 from fleetlake.operators.speed import filter_since
 from fleetlake.plans.registry import read_incremental
 from fleetlake.sinks.catalog import ForeignTable, crawl_catalog
+from fleetlake.sinks.export import compact_folder, switch_table
+from fleetlake.sinks.lake import read_text_file, write_text_file
 from fleetlake.sinks.snapshots import SnapshotTable
 from fleetlake.sources.files import csv_records, ingest_access_logs, to_decimal
 from pyspark.sql import types as T
@@ -101,6 +103,29 @@ def test_a_crawl_leaves_managed_tables_alone(spark, scratch):
         assert spark.table("crawl_test.moved").count() == rows
 
 
+def test_a_compacted_table_survives_the_next_crawl_and_shows_new_rows(spark, scratch):
+    folder, target = f"{scratch}/data/small", f"{scratch}/compacted"
+    for k in range(6):
+        spark.range(k, k + 1, 1, 1).write.mode("append").parquet(folder)
+    crawl_catalog(spark, f"{scratch}/data", "crawl_test")
+    assert compact_folder(spark, folder, target, spark.table("crawl_test.small").schema).count() == 6
+    switch_table(spark, "crawl_test.small", target, folder)
+    for rows in (6, 6, 7, 7):
+        if rows == 7 and spark.table("crawl_test.small").count() == 6:
+            spark.range(6, 7, 1, 1).write.mode("append").parquet(folder)
+        crawl_catalog(spark, f"{scratch}/data", "crawl_test")
+        assert sorted(r.id for r in spark.table("crawl_test.small").collect()) == list(range(rows))
+        assert all("compacted" in f for f in spark.table("crawl_test.small").inputFiles())
+    assert len(spark.table("crawl_test.small").inputFiles()) == 2
+
+
+def test_a_saved_mark_is_replaced(spark, scratch):
+    for text in ("one", "two"):
+        write_text_file(spark, f"{scratch}/mark", text)
+        assert read_text_file(spark, f"{scratch}/mark") == text
+    assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["mark"]
+
+
 def test_a_stopped_publish_keeps_the_version_before(spark, scratch):
     table = SnapshotTable(spark, f"{scratch}/t")
     assert table.read() is None and table.publish(spark.range(3), 0)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import gzip
+import json
+
+import pytest
 
 from fleetlake.operators.accounts import typed_csv_accounts, typed_json_accounts
+from fleetlake.plans import files as plans
 from fleetlake.sources.files import csv_rejects, file_lines, ingest_access_logs, select_files
 
 T = dt.datetime(2025, 11, 19, 12, 0)
@@ -84,3 +89,36 @@ def test_select_files_by_name_and_age(spark):
         "path string, modification_time timestamp, length bigint")
     got = select_files(df, r"accounts-[0-9]{8}-[0-9]{6}-[0-9]+\.(csv|json)", "1 hour", dt.datetime(2025, 11, 20))
     assert sorted(r["path"][-6:] for r in got.collect()) == ["-1.csv", "4.json"]
+
+
+def is_object(line):
+    def no_number(word):
+        raise ValueError(word)
+    try:
+        return isinstance(json.loads(line, parse_constant=no_number), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_account_line_is_a_record_or_rejected(spark, tables_root, scale):
+    tables = f"{tables_root}/{scale}"
+    want = set()
+    lines_of = {}
+    for r in plans.spool(spark, tables).where("path like '%/landing/accounts/accounts-%'").collect():
+        text = bytes(r["content"]).decode("utf-8", "replace")
+        lines = text.removesuffix("\n").split("\n") if text else []
+        if r["path"].endswith(".csv"):
+            header, lines = lines[:1], lines[1:]
+            broken = [len(next(csv.reader([x]), [""])) != len(next(csv.reader(header))) for x in lines]
+        elif r["path"].endswith(".json"):
+            broken = [not is_object(x) for x in lines]
+        else:
+            continue
+        lines_of[r["path"]] = {(r["path"], k + 1) for k in range(len(lines))}
+        want |= {(r["path"], k + 1, x) for k, (x, b) in enumerate(zip(lines, broken)) if b}
+    rejects = [tuple(r) for r in plans.rejected_account_lines(spark, tables).collect()]
+    assert sorted(rejects) == sorted(want)
+    records = [(r["file"], r["line"]) for job in (plans.ingest_account_csv, plans.ingest_account_json)
+               for r in job(spark, tables).select("file", "line").collect()]
+    assert sorted(records + [r[:2] for r in rejects]) == sorted(set().union(*lines_of.values()))

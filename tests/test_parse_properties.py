@@ -43,21 +43,9 @@ def message(draw):
     return raw
 
 
-def _numeric_time(raw: bytes) -> bool:
-    try:
-        obj = json.loads(raw.decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
-        return False
-    t = obj.get("timestamp") if isinstance(obj, dict) else None
-    return isinstance(t, (int, float)) and not isinstance(t, bool)
-
-
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(message(), min_size=150, max_size=150))
 def test_raw_parse_matches_python(spark, batch):
-    # The raw lake reads a time field as Spark's JSON reader does, which takes a JSON
-    # number as seconds since the epoch; the plain-Python version only reads text.
-    batch = [b for b in batch if not _numeric_time(b)]
     df = spark.createDataFrame([(bytearray(b),) for b in batch], "value binary")
     for feed in (VEHICLE, WEATHER):
         got = [normalise(tuple(r), feed) for r in read_raw_records(df, feed.raw).collect()]

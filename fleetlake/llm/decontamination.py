@@ -1,15 +1,12 @@
 """Benchmark items in a corpus, also when words were changed, by edit distance.
 
 Edit distance counts words here, in lower case and with ASCII punctuation left out. A passage is
-found in three steps:
+found in two steps, and neither loses one:
 
-1. Windows of an item's length slide over every text. A window within the allowed edits must share a
-   known number of word pairs with the benchmark, so those with fewer are left out (no match is lost).
-2. The CGK random walk turns a window into a longer sequence: each step copies the current word and moves
-   on or stays by a random bit tied to the step and the word. Sequences within a few edits then agree
-   in most places. Several walks, each sampled at a few places, give the keys under which windows and
-   items meet. The number of walks follows from the wanted recall, measured on edited copies of the items.
-3. The exact edit distance between the item and the text around the window decides.
+1. An edit spoils at most two of an item's word pairs. So whatever the edits are and wherever they stand, a
+   passage within the allowed number keeps a known number of the item's pairs close together.
+   The pairs that the fewest items share are counted, and stretches of text with fewer of them are left out.
+2. The exact edit distance between the item and the text around such a stretch decides.
 
 The benchmark is the stated query set. It is read in blocks of ``BLOCK`` items, each broadcast in turn,
 and no text is moved between executors.
@@ -29,162 +26,119 @@ from fleetlake.llm import textblocks as tb
 from fleetlake.llm.tables import ready
 
 BLOCK = 20_000
-#: Places sampled from a walk, and the most walks.
-SAMPLED, MOST_WALKS = 2, 64
 
 _PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 _WORDS = tb.byte_values(_PUNCTUATION)
 
 
-def walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: list[int], seed: int) -> np.ndarray:
-    """The CGK embedding of windows at the given places (ascending): a row for each place."""
-    at, out = starts, []
-    draw = np.random.default_rng((13, seed))
-    salt = draw.integers(1, 2**64, dtype=np.uint64)
-    for step, odd in enumerate(draw.integers(1, 2**64, places[-1] + 1, dtype=np.uint64) | np.uint64(1)):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        out += [word] * places.count(step)
-        # Words are hashes already: one product with an odd number ties a bit to word, step and walk.
-        at = np.minimum(at + ((word ^ salt) * odd >> np.uint64(63)).astype(np.int64), ends)
-    return np.stack(out)
-
-
-def _keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, walks: int) -> np.ndarray:
-    """The key of each window (row) in each walk (column), from a few sampled places."""
-    out = np.zeros((len(starts), walks), np.uint64)
-    for seed in range(walks):
-        # A walk passes a word in two steps on average.
-        places = np.sort(np.random.default_rng((11, size, seed)).integers(0, 9 * size // 5, SAMPLED)).tolist()
-        key = np.uint64(size * 1009 + seed)
-        for picked in walk(words, starts, ends, places, seed):
-            key = tb.mixed(picked + key)
-        out[:, seed] = key
-    return out
-
-
-def edits(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The fewest edits between the item and any stretch of each text (rows of equal length)."""
+def edits(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edits between the item and any stretch of each text (rows of equal length), and
+    where that stretch starts."""
     steps = np.arange(texts.shape[1] + 1)
     row = np.zeros((len(texts), len(steps)), np.int64)
-    for k, word in enumerate(item):
+    # From the last word to the first, so that a column is where a stretch starts.
+    texts = texts[:, ::-1]
+    for k, word in enumerate(item[::-1]):
         new = np.empty_like(row)
         new[:, 0] = k + 1
         new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (texts != word))
         row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row.min(1)
-
-
-def walks_needed(items: list[np.ndarray], rate: float, recall: float) -> int:
-    """Walks after which an item with the most allowed edits has met its copy with this probability."""
-    draw, met = np.random.default_rng(5), []
-    items = items[:500]
-    for size in {len(x) for x in items}:
-        own = np.stack([x for x in items if len(x) == size])
-        copies = own.copy()
-        for copy in copies:
-            changed = draw.choice(size, int(rate * size), replace=False)
-            copy[changed] = draw.integers(1, 2**63, len(changed))
-        starts = np.arange(2 * len(own)) * size
-        keys = _keys(np.concatenate([own, copies]).ravel(), starts, starts + size, size, 32)
-        met += (keys[:len(own)] == keys[len(own):]).mean(1).tolist()
-    chance = min(max(float(np.mean(met or [1])), 1e-3), 0.999)
-    return int(min(MOST_WALKS, max(16, np.ceil(np.log(1 - recall) / np.log(1 - chance)))))
-
-
-def _window(length: int, min_words: int) -> int:
-    """The size of the windows in which an item is sought: at most a fifth shorter than it."""
-    size = min_words
-    while size * 5 // 4 + 1 <= length:
-        size = size * 5 // 4 + 1
-    return size
+    return row.min(1), texts.shape[1] - row.argmin(1)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
     return tb.mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
+def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``first[k], first[k] + 1, ...`` for each k, as many as its count."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class _Benchmark:
-    """The items of a block, with their word pairs and walk keys."""
-
-    def __init__(self, ids: list[int], items: list[np.ndarray], rate: float, recall: float, min_words: int):
-        self.ids, self.items, self.rate = ids, items, rate
-        none = np.zeros(0, np.uint64)
-        self.walks = walks_needed(items, rate, recall)
-        sizes = np.array([_window(len(x), min_words) for x in items], np.int64)
-        #: Window size, and the most edits that an item sought with it may have.
-        self.sizes = {int(n): max(int(rate * len(x)) for x, own in zip(items, sizes) if own == n) for n in np.unique(sizes)}
-        #: The word pairs of the items of each window size, as a bit for each size.
-        owner = np.repeat(np.searchsorted(list(self.sizes), sizes), [len(x) - 1 for x in items])
-        pairs = np.concatenate([none, *(_pairs(x) for x in items)])
-        self.pairs, which = np.unique(pairs, return_inverse=True)
-        self.marks = np.zeros(len(self.pairs), np.int64)
-        np.bitwise_or.at(self.marks, which, 1 << owner)
+    """The items of a block, and which of them each word pair points to."""
+
+    def __init__(self, ids: list[int], items: list[np.ndarray], rate: float):
+        self.ids, self.items = ids, items
+        self.lengths = np.array([len(x) for x in items], np.int64)
+        #: The most edits that each item may have.
+        self.slack = np.array([int(rate * len(x)) for x in items], np.int64)
+        pairs = [_pairs(x) for x in items]
+        known, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]), return_counts=True)
+        #: Pairs of each item that a passage keeps at least; under 1, pairs can't tell where to look.
+        self.needed = np.zeros(len(items), np.int64)
+        chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for k, own in enumerate(pairs):
+            spoiled = 2 * int(self.slack[k])
+            self.needed[k] = (len(own) - spoiled + 1) // 2
+            if self.needed[k] > 0:
+                rarest = np.argsort(shared[np.searchsorted(known, own)], kind="stable")[:spoiled + self.needed[k]]
+                chosen.append(np.unique(own[rarest]))
+                owners.append(np.full(len(chosen[-1]), k))
+        chosen, owners = np.concatenate(chosen), np.concatenate(owners)
+        order = np.argsort(chosen, kind="stable")
+        self.pairs, self.first, self.counts = np.unique(chosen[order], return_index=True, return_counts=True)
+        self.owners = owners[order]
         self.common = np.zeros(1 << 20, bool)
         self.common[self.pairs & np.uint64((1 << 20) - 1)] = True
-        #: Sorted keys for each window size, and the item of each.
-        self.keys = {}
-        for size in self.sizes:
-            own = np.flatnonzero(sizes == size)
-            starts = np.cumsum([0, *(len(items[k]) for k in own)])[:-1]
-            keys = _keys(np.concatenate([items[k] for k in own]), starts, starts + size, size, self.walks).ravel()
-            order = np.argsort(keys, kind="stable")
-            self.keys[size] = keys[order], own[order // self.walks]
-
-    def sizes_of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where word pairs of the benchmark stand, and their bits."""
+
+    def pointers(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and place of every pair that points to an item, by item and place."""
         likely = np.flatnonzero(self.common[pairs & np.uint64((1 << 20) - 1)])
+        if not len(likely):
+            return likely, likely
         at = np.minimum(np.searchsorted(self.pairs, pairs[likely]), len(self.pairs) - 1)
         same = self.pairs[at] == pairs[likely]
-        return likely[same], self.marks[at[same]]
+        at, counts = at[same], self.counts[at[same]]
+        items, places = self.owners[_runs(self.first[at], counts)], np.repeat(likely[same], counts)
+        order = np.argsort(items, kind="stable")
+        return items[order], places[order]
+
+
+def _places(words: np.ndarray, begins: np.ndarray, counts: np.ndarray, known: _Benchmark) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each item with the texts and places near which a passage may be: it reaches to the place or starts
+    within the item's length behind it."""
+    items, places = known.pointers(_pairs(words))
+    # The last of the needed pairs belongs to the same item and is within the longest passage.
+    last = np.arange(len(items)) + known.needed[items] - 1
+    inside = np.minimum(last, len(items) - 1)
+    close = ((last < len(items)) & (items[inside] == items)
+             & (places[inside] - places <= known.lengths[items] + known.slack[items] - 2))
+    items, places = items[close], places[close]
+    bounds = np.searchsorted(items, np.arange(len(known.items) + 1))
+    for item, length in enumerate(known.lengths.tolist()):
+        if known.needed[item] < 1:
+            steps = -(-counts // length)
+            texts = np.repeat(np.arange(len(counts)), steps)
+            yield item, texts, begins[texts] + _runs(np.zeros_like(steps), steps) * length
+        elif bounds[item] < bounds[item + 1]:
+            own = places[bounds[item]:bounds[item + 1]]
+            texts = np.searchsorted(begins, own, "right") - 1
+            # One place for all within an item's length.
+            own -= (own - begins[texts]) % length
+            fresh = np.append(True, own[1:] != own[:-1])
+            yield item, texts[fresh], own[fresh]
 
 
 def _matches(words: np.ndarray, counts: np.ndarray, known: _Benchmark) -> Iterator[tuple[int, int, int, int]]:
     """Text, first word, item and edits of every passage found, the best one for a text and item."""
+    if not len(words) or not known.items:
+        return
     ends = np.cumsum(counts)
     begins = ends - counts
-    if len(words) < 2 or not known.items:
-        return
-    where, marks = known.sizes_of(_pairs(words))
-    met: set[tuple[int, int]] = set()
-    for k, (size, slack) in enumerate(known.sizes.items()):
-        # Each edit spoils two word pairs; the others are within the window and the inserted words.
-        needed = max(1, size - 1 - 2 * slack)
-        own = where[marks >> k & 1 == 1]
-        close = own[needed - 1:] - own[:len(own) - needed + 1] < size + slack - 1
-        # Windows start at word pairs of the benchmark, from the first of such a stretch to its last.
-        depth = np.zeros(len(own) + 1, np.int64)
-        at = np.flatnonzero(close)
-        np.add.at(depth, at, 1)
-        np.add.at(depth, at + needed, -1)
-        starts = own[np.cumsum(depth[:-1]) > 0]
-        if not len(starts):
-            continue
-        table, owners = known.keys[size]
-        stop = np.minimum(starts + size, ends[np.searchsorted(ends, starts, "right")])
-        keys = _keys(words, starts, stop, size, known.walks)
-        left, right = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
-        for row, column in zip(*np.nonzero(right > left)):
-            met.update((int(starts[row]), int(x)) for x in owners[left[row, column]:right[row, column]])
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    by_item: dict[int, list[int]] = {}
-    for at, item in sorted(met):
-        slack = int(known.rate * len(known.items[item]))
-        met_at = by_item.setdefault(item, [])
-        # The stretch compared reaches far enough to cover nearby windows too.
-        if not met_at or at > met_at[-1] + slack:
-            met_at.append(at)
-    for item, found in by_item.items():
-        wanted, starts = known.items[item], np.array(found)
-        slack = int(known.rate * len(wanted))
-        owner = np.searchsorted(ends, starts, "right")
-        at = starts[:, None] + np.arange(-slack, len(wanted) + 2 * slack)
-        inside = (at >= begins[owner][:, None]) & (at < ends[owner][:, None])
+    for item, texts, places in _places(words, begins, counts, known):
+        length, slack = int(known.lengths[item]), int(known.slack[item])
+        at = places[:, None] + np.arange(-length - slack, 2 * length + slack)
+        inside = (at >= begins[texts][:, None]) & (at < ends[texts][:, None])
         around = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
-        for text, start, n in zip(owner.tolist(), found, edits(wanted, around).tolist()):
-            if n <= slack:
-                best[text, item] = min(best.get((text, item), (n, start)), (n, start))
-    for (text, item), (n, start) in best.items():
-        yield text, start - int(begins[text]), item, n
+        n, start = edits(known.items[item], around)
+        best: dict[int, tuple[int, int]] = {}
+        for k in np.flatnonzero(n <= slack).tolist():
+            text = int(texts[k])
+            found = int(n[k]), int(at[k, 0] + start[k] - begins[text])
+            best[text] = min(best.get(text, found), found)
+        for text, (fewest, first) in best.items():
+            yield text, first, item, fewest
 
 
 def _search(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
@@ -201,12 +155,12 @@ def _search(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch
                  pa.array([x[3] for x in found], pa.int64())], names=["_id", "item_id", "first_word", "n_words", "edits"])
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2, recall: float = 0.99,
-                       min_words: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2, min_words: int = 8,
+                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id>, item_id, first_word, n_words, edits`` for every document and benchmark item it holds.
 
     An item is held when some stretch of the text is within ``rate`` times the item's words in word edits;
-    ``first_word`` is about where it starts. Items under ``min_words`` words, which would match common
+    ``first_word`` is where it starts, from 0. Items under ``min_words`` words, which would match common
     phrases, and null texts or ids are never found. ``benchmark`` has ``item_id`` and ``text``; ids are
     integers. Rows that repeat give repeated results, and other columns are ignored.
     """
@@ -219,8 +173,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2,
         words, counts = tb.word_hashes(data, offsets, _WORDS)
         items = np.split(words, np.cumsum(counts)[:-1])
         kept = [k for k, x in enumerate(items) if len(x) >= min_words]
-        known = _Benchmark([rows[k]["item_id"] for k in kept], [items[k] for k in kept], rate, recall,
-                           min_words)
+        known = _Benchmark([rows[k]["item_id"] for k in kept], [items[k] for k in kept], rate)
         return texts.mapInArrow(partial(_search, known=spark.sparkContext.broadcast(known)),
                                 "_id bigint, item_id bigint, first_word bigint, n_words bigint, edits bigint")
 

@@ -111,6 +111,30 @@ def test_edited_benchmark_items_are_found_and_others_not(spark):
     assert benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 15, 38, 150])
+def test_items_with_the_most_edits_are_found_whatever_the_edits_are(spark, size):
+    rng = random.Random(size)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    n = size // 5
+    items = [[word() for _ in range(size)] for _ in range(25)]
+
+    def changed(item, places, kind):
+        return [w for k, old in enumerate(item) for w in
+                ([old] if k not in places else {"replaced": [word()], "deleted": [], "inserted": [old, word()]}[kind])]
+
+    docs, truth = [], set()
+    for i, item in enumerate(items):
+        for kind in ("replaced", "deleted", "inserted"):
+            for places in (range(n), range(size - n - 1, size - 1), rng.sample(range(size - 1), n)):
+                around = [word() for _ in range(rng.randrange(60))]
+                truth.add((len(docs), i))
+                docs.append((len(docs), " ".join(around + changed(item, places, kind) + around[:20])))
+        docs.append((len(docs), " ".join(changed(item, range(1, 2 * n + 3, 2), "replaced"))))
+    got = benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                             spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == truth
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up texts: "awful" and "nasty" stand for insults, and rows of signs for broken text.
     rng = random.Random(5)

@@ -1,9 +1,12 @@
 """Removal of passages that repeat across a corpus, by windows of three lines.
 
-Every three consecutive lines are hashed. A window met before, in an earlier document or further
-up in the same one, is a later occurrence, and the lines of all such windows go. Windows overlap, so
-a repeated passage of any length goes as a whole, and its first occurrence stays. Long paragraphs count
-as several lines, cut after each clause, so a passage inside a paragraph is found as well.
+Every three consecutive lines, or more if they are short, are hashed. A window met before, in an earlier document
+or further up in the same one, is a later occurrence, and the lines of all such windows go. Windows overlap, so
+a repeated passage of any length goes as a whole, and its first occurrence stays.
+
+Long paragraphs count as several lines, cut after each clause. Where no clause ends for ``LONGEST`` words, a line
+ends after the word with the smallest hash among them. Only words nearby decide that, so the cuts move
+with a passage, whatever stands around it. In Chinese and Japanese text every character counts as a word.
 """
 
 from __future__ import annotations
@@ -19,8 +22,43 @@ from pyspark.sql import functions as F
 from fleetlake.llm import textblocks as tb
 from fleetlake.llm.tables import ready, with_unidentified, written
 
-_LINES = tb.byte_values(b"\n\r.!?,;:")
-_SALTS = np.random.default_rng(3).integers(1, 2**64, (2, 3), dtype=np.uint64) | np.uint64(1)
+#: The most words in a line.
+LONGEST = 10
+
+_ENDS = b"\n\r.!?,;:"
+_LINES, _WORDS = tb.byte_values(_ENDS), tb.byte_values(_ENDS + tb.WHITE_SPACE)
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every line, how many lines each text has, and the byte at which each line starts."""
+    first, end = int(offsets[0]), int(offsets[-1])
+    own, bounds = data[first:end], offsets
+    # The first byte of a Chinese or Japanese character.
+    signs = np.flatnonzero((own >= 0xE3) & (own <= 0xE9)) + first
+    words, _, starts = tb.located_words(data, np.union1d(offsets, signs) if len(signs) else offsets, _WORDS)
+    if len(words) > LONGEST:
+        # Each word but the last of a line, which ends there anyway, may be followed by a cut.
+        breaks = np.flatnonzero(_LINES[own] == 0) + first
+        past = np.searchsorted(breaks, starts) + np.searchsorted(offsets, starts, "right")
+        words[np.append(past[1:] != past[:-1], True)] = 0
+        near = np.lib.stride_tricks.sliding_window_view(words, LONGEST)
+        least = np.unique(near.argmin(1) + np.arange(len(near)))
+        cuts = starts[least[words[least] != 0] + 1]
+        # White space before the next word belongs to neither line.
+        bounds = np.union1d(offsets, cuts - (data[cuts - 1] == 32))
+    lines, _, starts = tb.located_words(data, bounds, _LINES, trimmed=32)
+    return lines, np.diff(np.searchsorted(starts, offsets)), starts
+
+
+def _spans(counts: np.ndarray, starts: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each window, its first line and the one after its last, counted over all texts."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    last, first = np.cumsum(counts)[owner], np.arange(len(starts))
+    stop = np.minimum(np.maximum(first + 3, np.searchsorted(starts, starts + min_bytes)), last)
+    end = np.where(stop == last, offsets[1:][owner], np.append(starts, 0)[stop])
+    whole = (first + 3 <= last) | ((counts[owner] < 3) & (first == last - counts[owner]))
+    kept = whole & (end - starts >= min_bytes)
+    return owner[kept], first[kept], stop[kept]
 
 
 def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -29,33 +67,33 @@ def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         data, offsets = tb.utf8(batch.column(1))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for a, b in tb.groups(offsets):
-            lines, counts, starts = tb.located_words(data, offsets[a:b + 1], _LINES, trimmed=32)
-            n = np.where(counts >= 3, counts - 2, np.minimum(counts, 1))
-            before, owner = np.cumsum(counts) - counts, np.repeat(np.arange(b - a), n)
-            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            first, last = before[owner] + at, (before + counts)[owner]
-            lines, starts = np.append(lines, np.zeros(3, np.uint64)), np.append(starts, np.full(3, offsets[b]))
-            hashes = [tb.mixed(sum(np.where(first + k < last, lines[first + k] * salt[k], np.uint64(k)) for k in range(3)))
-                      for salt in _SALTS]
-            end = np.minimum(starts[first + 3], offsets[a + 1:b + 1][owner])
-            long = end - starts[first] >= min_bytes
+            lines, counts, starts = _lines(data, offsets[a:b + 1])
+            owner, first, stop = _spans(counts, starts, offsets[a:b + 1], min_bytes)
+            sums, longer = np.zeros((2, len(first)), np.uint64), np.arange(len(first))
+            for k in range(int((stop - first).max(initial=0))):
+                longer = longer[first[longer] + k < stop[longer]]
+                for total, salt in zip(sums, tb.mixed(np.array([2 * k + 1, 2 * k + 2], np.uint64)) | np.uint64(1)):
+                    total[longer] += lines[first[longer] + k] * salt
+            at = first - (np.cumsum(counts) - counts)[owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[a:b][owner[long]]), pa.array(at[long].astype(np.int32)),
-                 *(pa.array(h[long].view(np.int64)) for h in hashes)], names=["_id", "_at", "_a", "_b"])
+                [pa.array(ids[a:b][owner]), pa.array(at.astype(np.int32)),
+                 *(pa.array(tb.mixed(h).view(np.int64)) for h in sums)], names=["_id", "_at", "_a", "_b"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Texts without the lines of their later windows (the third column)."""
     for batch in batches:
         data, offsets = tb.utf8(batch.column(1))
         texts, removed = [], []
         for k, later in enumerate(batch.column(2).to_pylist()):
             start, end = int(offsets[k]), int(offsets[k + 1])
-            _, counts, starts = tb.located_words(data, offsets[k:k + 2], _LINES, trimmed=32)
-            goes = np.zeros(int(counts[0]) + 2, bool)
-            for step in range(3):
-                goes[np.array(later) + step] = True
-            goes = goes[:int(counts[0])]
+            _, counts, starts = _lines(data, offsets[k:k + 2])
+            _, first, stop = _spans(counts, starts, offsets[k:k + 2], min_bytes)
+            again = np.isin(first, later)
+            depth = np.zeros(len(starts) + 1, np.int64)
+            np.add.at(depth, first[again], 1)
+            np.add.at(depth, stop[again], -1)
+            goes = np.cumsum(depth[:-1]) > 0
             # A line reaches to the start of the next one; what stands before the first one stays.
             bounds = np.append(starts, end)
             stays = np.repeat(np.append(True, ~goes), np.diff(np.append(start, bounds)))
@@ -71,7 +109,7 @@ def without_repeated_lines(docs: DataFrame, min_bytes: int = 50, id_column: str
 
     ``text`` is the document without the lines of repeated windows, everything else as it was; null
     counts as empty. A-Z in lower case and white space at a line's start make no difference. Windows
-    under ``min_bytes`` are common phrases and stay, and so do single repeated lines. The first
+    hold at least ``min_bytes``: shorter passages are common phrases and stay, and so do single repeated lines. The first
     occurrence is the one with the smallest id, then the one further up. Documents of fewer than
     three lines have one window, all they hold. Ids are integers and unique; a row without one gives nulls.
     Other columns are ignored.
@@ -88,7 +126,7 @@ def without_repeated_lines(docs: DataFrame, min_bytes: int = 50, id_column: str
                     .groupBy("_id").agg(F.collect_set("_at").alias("_later")), "later-windows")
     matched = texts.join(later, "_id", "left")
     rest = matched.where("_later is null").select("_id", "_text", F.lit(0).cast("bigint").alias("_removed"))
-    cut = matched.where("_later is not null").mapInArrow(_cut, "_id bigint, _text string, _removed bigint")
+    cut = matched.where("_later is not null").mapInArrow(partial(_cut, min_bytes=min_bytes), "_id bigint, _text string, _removed bigint")
     rows = rest.unionByName(cut).select(F.col("_id").alias(id_column), F.col("_text").alias("text"),
                                         F.col("_removed").alias("n_removed"))
     return with_unidentified(rows, docs, id_column)

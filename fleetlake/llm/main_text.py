@@ -6,7 +6,8 @@ over any one of them. The smallest density on the way from the body to the best
 among the elements that reach it, from the body down, the one with the highest score is the main text.
 
 What is never main text goes before: scripts, styles, forms and menus by their tag or role, adverts,
-notices, sidebars and reader comments by their class or id. If the winner is part of an article element,
+notices, sidebars and reader comments by their class or id. Such a word may also describe the layout around
+an article (``has-sidebar``), so an element around the article, or with most of its text, stays. If the winner is part of an article element,
 all of that article counts, with its headline.
 """
 
@@ -46,6 +47,8 @@ NOISE = frozenset("ad ads advert adverts advertisement advertising banner breadc
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 
 _WORD = re.compile(r"[a-z]+")
+#: Reader comments, which may be longer than the article.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comment|disqus)")
 _UNFINISHED = re.compile(r"<[A-Za-z/!?]")
 
 
@@ -60,6 +63,10 @@ class _Page(HTMLParser):
         self.open = [0]
         self.links = 0
         self.hidden = 0  # depth of the element being left out
+        #: Elements with a noise word in their class or id, and whether they are reader comments.
+        self.marked: dict[int, bool] = {}
+        #: The first element of each kind that an article stands in or begins with.
+        self.landmarks: dict[str, int] = {}
         #: Element and text, in order; None starts a new block.
         self.pieces: list[tuple[int, str | None]] = []
 
@@ -73,10 +80,10 @@ class _Page(HTMLParser):
             self._count_tag()
             return
         known = dict(attrs)
-        marks = set(_WORD.findall(f"{known.get('class') or ''} {known.get('id') or ''}".lower()))
+        names = f"{known.get('class') or ''} {known.get('id') or ''}".lower()
+        marked = not NOISE.isdisjoint(_WORD.findall(names))
         inside = any(self.tags[k] in ("article", "main") for k in self.open) if tag == "header" else True
-        noise = (tag in SKIPPED or not inside or (known.get("role") or "").lower() in ROLES or "hidden" in known
-                 or (tag not in ("html", "body", "article", "main") and not marks.isdisjoint(NOISE)))
+        noise = (tag in SKIPPED or not inside or (known.get("role") or "").lower() in ROLES or "hidden" in known)
         self._count_tag()
         self.tags.append(tag)
         self.parents.append(self.open[-1])
@@ -85,6 +92,11 @@ class _Page(HTMLParser):
         self.links += tag == "a"
         if noise and not self.hidden:
             self.hidden = len(self.open)
+        if not self.hidden:
+            if marked and tag not in ("html", "body", "article", "main"):
+                self.marked[self.open[-1]] = bool(_COMMENTS.search(names))
+            elif tag in ("main", "h1") or (tag == "article" and not marked):
+                self.landmarks.setdefault(tag, self.open[-1])
 
     def _count_tag(self) -> None:
         if not self.hidden:
@@ -119,6 +131,26 @@ class _Page(HTMLParser):
             own[2] += n if self.links else 0
             self.pieces.append((self.open[-1], text))
 
+    def leave_out_marked(self) -> None:
+        """Drop what stands in marked elements, except in those around the article."""
+        if not self.marked:
+            return
+        plain = [chars - linked for chars, _, linked, _ in self.counts]
+        for k in range(len(plain) - 1, 0, -1):
+            plain[self.parents[k]] += plain[k]
+        article, main = self.landmarks.get("article", 0), self.landmarks.get("main", 0)
+        # Where the text stands: the article, a main element without it, or else anywhere on the page.
+        homes = {k for k in (article, 0 if main in self._up(article) else main) if k} or {0}
+        around = {k for mark in (homes if homes != {0} else self.landmarks.values()) for k in self._up(mark)}
+        gone, home = [False] * len(plain), [0 if 0 in homes else None] * len(plain)
+        for k in range(1, len(plain)):
+            above = home[k] = k if k in homes else home[self.parents[k]]
+            most = above is not None and 2 * plain[k] > plain[above] and not self.marked.get(k)
+            gone[k] = gone[self.parents[k]] or (k in self.marked and k not in around and not most)
+            if gone[k]:
+                self.counts[k] = [0, 0, 0, 0]
+        self.pieces = [(k, text) for k, text in self.pieces if text is None or not gone[k]]
+
     def main_element(self) -> int:
         """The element that holds the main text, by composite text density."""
         counts, parents = self.counts, self.parents
@@ -162,6 +194,7 @@ class _Page(HTMLParser):
 
     def text(self) -> str:
         """The blocks of the main element, each with single spaces, joined by one space."""
+        self.leave_out_marked()
         main = self.main_element()
         inside = [False] * len(self.tags)
         for k in range(main, len(self.tags)):

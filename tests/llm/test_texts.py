@@ -52,6 +52,18 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert main_text(page.replace("<article>", "<div id=text>").replace("</article>", "</div>")) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<div id='content' class='has-sidebar'>", "<div class='page with-comments'>", "<section id=share-page>"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_noise_word_on_the_layout_around_an_article_hides_nothing(wrapper, tag):
+    text = f"<{tag}><h1>Headline</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></{tag}>"
+    page = (f"<body><div class=banner>Our site</div>{wrapper}{text}<div class=sidebar><p>Other things.</p></div></div></section>"
+            f"<div id=comments><article class=comment><p>{PARAGRAPH * 9}</p></article></div></body>")
+    assert main_text(page) == f"Headline {PARAGRAPH}{PARAGRAPH}".strip()
+    plain = f"<body><div class=banner>Our site</div>{wrapper}<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></section></body>"
+    assert main_text(plain) == f"{PARAGRAPH}{PARAGRAPH}".strip()
+    assert main_text(f"<body><div class=ad>{PARAGRAPH}</div><article><h1>Short</h1><p>text</article></body>") == "Short text"
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<!--", "<p", "</p></div>", "<div>" * 3000, "<script>x", "<nav>only a menu</nav>"])
 def test_pages_without_text(html):
     assert main_text(html) == ""

@@ -1,6 +1,7 @@
 """Benchmark items in a corpus, also when words were changed, by edit distance.
 
-Edit distance counts words here, in lower case and with ASCII punctuation left out. A passage is
+Edit distance counts words here, in lower case and with ASCII punctuation left out. In scripts that write no
+spaces between words, such as Chinese, Japanese and Thai, every character counts as one. A passage is
 found in two steps, and neither loses one:
 
 1. An edit spoils at most two of an item's word pairs. So whatever the edits are and wherever they stand, a
@@ -31,6 +32,21 @@ _PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 _WORDS = tb.byte_values(_PUNCTUATION)
 
 
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and how many words each text has."""
+    first, end = int(offsets[0]), int(offsets[-1])
+    lead, second = data[first:end], data[first + 1:end + 1]
+    # The characters that stand alone take three bytes each.
+    alone = np.flatnonzero((lead >= 0xE0) & (lead <= 0xE9))
+    alone = alone[alone + 1 < len(lead)]
+    a, b = lead[alone], second[alone]
+    alone = alone[(a >= 0xE3) | ((a == 0xE0) & (b >= 0xB8)) | ((a == 0xE1) & np.isin(b, [0x80, 0x81, 0x9E, 0x9F]))] + first
+    if not len(alone):
+        return tb.word_hashes(data, offsets, _WORDS)
+    words, _, starts = tb.located_words(data, np.unique(np.concatenate([offsets, alone, alone + 3])), _WORDS)
+    return words, np.diff(np.searchsorted(starts, offsets))
+
+
 def edits(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edits between the item and any stretch of each text (rows of equal length), and
     where that stretch starts."""
@@ -58,11 +74,11 @@ def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class _Benchmark:
     """The items of a block, and which of them each word pair points to."""
 
-    def __init__(self, ids: list[int], items: list[np.ndarray], rate: float):
+    def __init__(self, ids: list[int], items: list[np.ndarray], rate: float, min_words: int):
         self.ids, self.items = ids, items
         self.lengths = np.array([len(x) for x in items], np.int64)
         #: The most edits that each item may have.
-        self.slack = np.array([int(rate * len(x)) for x in items], np.int64)
+        self.slack = np.array([int(rate * len(x)) if len(x) >= min_words else 0 for x in items], np.int64)
         pairs = [_pairs(x) for x in items]
         known, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]), return_counts=True)
         #: Pairs of each item that a passage keeps at least; under 1, pairs can't tell where to look.
@@ -147,7 +163,7 @@ def _search(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch
         data, offsets = tb.utf8(batch.column(1))
         ids = batch.column(0).to_pylist()
         for a, b in tb.groups(offsets):
-            words, counts = tb.word_hashes(data, offsets[a:b + 1], _WORDS)
+            words, counts = _word_hashes(data, offsets[a:b + 1])
             found = sorted(_matches(words, counts, bench))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[a + x[0]] for x in found], pa.int64()), pa.array([bench.ids[x[2]] for x in found], pa.int64()),
@@ -160,8 +176,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2,
     """``<id>, item_id, first_word, n_words, edits`` for every document and benchmark item it holds.
 
     An item is held when some stretch of the text is within ``rate`` times the item's words in word edits;
-    ``first_word`` is where it starts, from 0. Items under ``min_words`` words, which would match common
-    phrases, and null texts or ids are never found. ``benchmark`` has ``item_id`` and ``text``; ids are
+    ``first_word`` is where it starts, from 0. Items under ``min_words`` words, which would
+    be close to common phrases, must occur unchanged. Items without words, and null texts or ids, are never found.
+    ``benchmark`` has ``item_id`` and ``text``; ids are
     integers. Rows that repeat give repeated results, and other columns are ignored.
     """
     spark = ready(docs.sparkSession)
@@ -170,10 +187,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2,
 
     def searched(rows: list) -> DataFrame:
         data, offsets = tb.utf8(pa.array([r["text"] for r in rows], pa.string()))
-        words, counts = tb.word_hashes(data, offsets, _WORDS)
+        words, counts = _word_hashes(data, offsets)
         items = np.split(words, np.cumsum(counts)[:-1])
-        kept = [k for k, x in enumerate(items) if len(x) >= min_words]
-        known = _Benchmark([rows[k]["item_id"] for k in kept], [items[k] for k in kept], rate)
+        kept = [k for k, x in enumerate(items) if len(x)]
+        known = _Benchmark([rows[k]["item_id"] for k in kept], [items[k] for k in kept], rate, min_words)
         return texts.mapInArrow(partial(_search, known=spark.sparkContext.broadcast(known)),
                                 "_id bigint, item_id bigint, first_word bigint, n_words bigint, edits bigint")
 

@@ -147,6 +147,17 @@ def test_items_with_the_most_edits_are_found_whatever_the_edits_are(spark, size)
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == truth
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # Made-up items; the fourth has one changed character in document 3.
+    benchmark = [(0, "Zebra"), (1, "seven green rivers"), (2, "one two three four five six seven"), (3, "山川草木花鳥風月春夏秋冬"), (4, "雨雪")]
+    docs = [(0, "a (zebra), or zebras"), (1, "x seven, green rivers"), (2, "one two three four five six eight"),
+            (3, "天地山川草木花石風月春夏秋冬人"), (4, "x 大雨雪"), (5, "seven green"), (6, "雨大雪"), (7, "one two three four five six seven")]
+    got = benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                             spark.createDataFrame(benchmark, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in got} == {
+        (0, 0, 1, 0), (1, 1, 1, 0), (3, 3, 2, 1), (4, 4, 2, 0), (7, 2, 0, 0)}
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up texts: "awful" and "nasty" stand for insults, and rows of signs for broken text.
     rng = random.Random(5)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontamination, exact_duplicates, main_text, mixing, near_duplicates, quality
+from fleetlake.llm import byte_pairs, decontamination, exact_duplicates, main_text, mixing, near_duplicates, quality
 from fleetlake.llm import repeated_lines, sharding, token_counts, web_archive
 from fleetlake.llm.tables import ready
 
@@ -81,3 +81,14 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of texts that it is linked to."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both. ``ranks`` is the path of a vocabulary
+    in the ``tiktoken`` format; without it, ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        vocabulary = file.read()
+    ids = byte_pairs.encoded(_table(spark, tables_dir, "documents"), vocabulary).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decoded(ids, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -3,13 +3,14 @@
 Every task keeps the vocabulary in an in-process DuckDB. The distinct words of its texts are rows, one for each
 token and its place in the word. Each step of a recursive query joins neighbouring tokens with the merge table and
 contracts each word's pair of the smallest rank, the leftmost one first, until no word has a pair left. A word is
-encoded once in a task, and the ids of a text are put together from those of its words. Decoding joins ids with
-the vocabulary and puts their bytes in order.
+encoded once in a task, and the ids of a text are put together from those of its words. Common words, found in a bounded
+number of texts, are encoded once for all tasks. Decoding looks up each id's bytes and aggregates them in order.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -17,17 +18,22 @@ from itertools import chain
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fleetlake.llm import textblocks as tb
-from fleetlake.llm.tables import ready
+from fleetlake.llm.tables import ready, written
 
 #: How texts are split into words before any merge, unless the vocabulary says otherwise.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers, and tokens decoded by one query.
 REMEMBERED, DECODED = 500_000, 1_000_000
+#: Texts in which common words are looked for, how many words are encoded ahead, and their greatest length. These change
+#: how long the work takes, never its result.
+SAMPLED, COMMON, LONGEST = 20_000, 200_000, 64
 
 # A pair merges wherever both sides together are a token. All places of the best pair in a word may merge at
 # once if the new token can't take part in a merge of a smaller rank, which would have come in between.
@@ -65,9 +71,10 @@ ORDER BY word
 """
 
 _DECODE = """
-SELECT t.text, unhex(string_agg(v.hex, '' ORDER BY t.place)) AS bytes
-FROM (SELECT text, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM texts) t
-JOIN vocabulary v ON v.token = t.token GROUP BY t.text ORDER BY t.text
+SELECT unhex(list_aggregate(list_transform(t.ids, lambda id: v.tokens[id + 1]), 'string_agg', '')) AS bytes
+FROM texts t, (SELECT list(v.hex ORDER BY n.id) AS tokens FROM (SELECT unnest(range(max(token) + 1)) AS id FROM vocabulary) n
+               LEFT JOIN vocabulary v ON v.token = n.id) v
+ORDER BY t.text
 """
 
 
@@ -88,17 +95,35 @@ def _word_ids(db: duckdb.DuckDBPyConnection, words: list[str]) -> pa.ListArray:
     return db.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
 
 
-def _encode(batches: Iterator[pa.RecordBatch], ranks: str, pattern: str) -> Iterator[pa.RecordBatch]:
+def _words(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    """The words of each batch and how often they occur."""
+    import regex
+
+    split = regex.compile(pattern).findall
+    for batch in batches:
+        words = Counter(chain.from_iterable(map(split, batch.column(0).to_pylist())))
+        yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["_word", "_count"])
+
+
+def _remembered(common: Broadcast | None) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Words with their numbers, the ids of all of them in that order, and where each one's start."""
+    if common is None:
+        return {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+    words, ids, sizes = common.value
+    return dict(zip(words.to_pylist(), range(len(words)))), ids, np.append(0, np.cumsum(sizes))
+
+
+def _encode(batches: Iterator[pa.RecordBatch], ranks: str, pattern: str, common: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     import regex
 
     split, db = regex.compile(pattern).findall, _database(ranks)
     db.execute(_MERGES)
-    known, ids, starts = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+    known, ids, starts = _remembered(common)
     for batch in batches:
         for a, b in tb.groups(tb.utf8(batch.column(1))[1]):
             texts = [split(text) for text in batch.column(1).slice(a, b - a).to_pylist()]
             if len(known) > REMEMBERED:
-                known, ids, starts = {}, ids[:0], starts[:1]
+                known, ids, starts = _remembered(common)
             new = list(set(chain.from_iterable(texts)).difference(known))
             if new:
                 found = _word_ids(db, new)
@@ -123,11 +148,9 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.Record
         while a < len(batch):
             b = max(a + 1, int(np.searchsorted(ends, ends[a] - sizes[a] + DECODED, "right")))
             db.register("texts", pa.table({"text": pa.array(np.arange(b - a, dtype=np.int32)), "ids": ids.slice(a, b - a)}))
-            found, texts = db.sql(_DECODE).to_arrow_table(), [b""] * (b - a)
-            for text, data in zip(found["text"].to_pylist(), found["bytes"].to_pylist()):
-                texts[text] = data
+            data = pc.fill_null(db.sql(_DECODE).to_arrow_table()["bytes"].combine_chunks().cast(pa.binary()), b"")
             others = [column.slice(a, b - a) for column in batch.columns[:-1]]
-            yield pa.RecordBatch.from_arrays([*others, pa.array(texts, pa.binary())], names=[*batch.schema.names[:-1], "bytes"])
+            yield pa.RecordBatch.from_arrays([*others, data], names=[*batch.schema.names[:-1], "bytes"])
             a = b
 
 
@@ -140,7 +163,16 @@ def encoded(docs: DataFrame, ranks: str, pattern: str = SPLIT, id_column: str =
     """
     ready(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    rows = texts.mapInArrow(partial(_encode, ranks=ranks, pattern=pattern), "_id bigint, _ids array<int>")
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    words = (texts.select("_text").limit(SAMPLED).repartition(tasks).mapInArrow(partial(_words, pattern=pattern), "_word string, _count bigint")
+             .where(F.length("_word") <= LONGEST).groupBy("_word").agg(F.sum("_count").alias("_count"))
+             .orderBy(F.desc("_count"), "_word").limit(COMMON).select(F.monotonically_increasing_id().alias("_id"), "_word"))
+    words = written(words, "common-words")
+    found = written(words.repartition(tasks).mapInArrow(partial(_encode, ranks=ranks, pattern=pattern), "_id bigint, _ids array<int>"), "common-ids")
+    table = words.join(found, "_id").select("_word", "_ids").toArrow().combine_chunks()
+    lists = table["_ids"].combine_chunks()
+    common = docs.sparkSession.sparkContext.broadcast((table["_word"].combine_chunks(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy()))
+    rows = texts.mapInArrow(partial(_encode, ranks=ranks, pattern=pattern, common=common), "_id bigint, _ids array<int>")
     return rows.select(F.col("_id").alias(id_column), F.col("_ids").alias("ids"))
 
 

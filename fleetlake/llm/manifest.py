@@ -116,7 +116,8 @@ def manifest(rows: DataFrame, columns: tuple[str, ...] = ("doc_id", "source", "l
         F.coalesce(F.concat(F.lit(":"), F.col(group).cast("string")), F.lit("-")).alias("_group"), F.col(order).alias("_id"),
         F.unhex(row_digest(*(F.col(c) for c in columns))).alias("_digest"),
         F.struct(F.col(order).alias("_id"), *(F.col(c) for c in keep)).alias("_kept"))
-    numbered = _numbered(leaves, ["_group", "_id", "_digest"], "manifest-leaves")
+    # Whole texts are read once; sorting takes their digests only.
+    numbered = _numbered(written(leaves, "manifest-digests"), ["_group", "_id", "_digest"], "manifest-leaves")
     groups = written(numbered.groupBy("_group").agg(F.min("_row").alias("_tree"), F.count("*").alias("_size")), "manifest-groups")
     total = groups.agg(F.count("*"), F.max("_size")).first()
     in_trees = numbered.join(groups, "_group").withColumn("_at", F.col("_row") - F.col("_tree"))

@@ -3,17 +3,15 @@
 Every task keeps the vocabulary in an in-process DuckDB. The distinct words of its texts are rows, one for each
 token and its place in the word. Each step of a recursive query joins neighbouring tokens with the merge table and
 contracts each word's pair of the smallest rank, the leftmost one first, until no word has a pair left. A word is
-encoded once in a task, and the ids of a text are put together from those of its words. Common words, found in a bounded
-number of texts, are encoded once for all tasks. Decoding looks up each id's bytes and aggregates them in order.
+encoded once in a task, and the ids of a text are put together from those of its words. Common words, found in a sample of
+bounded size, are encoded once for all tasks. Decoding looks up each id's bytes and aggregates them in order.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import duckdb
 import numpy as np
@@ -25,13 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fleetlake.llm import textblocks as tb
-from fleetlake.llm.tables import ready, written
+from fleetlake.llm.tables import ready
+from fleetlake.llm.token_counts import pretokens
 
-#: How texts are split into words before any merge, unless the vocabulary says otherwise.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers, and tokens decoded by one query.
-REMEMBERED, DECODED = 500_000, 1_000_000
-#: Texts in which common words are looked for, how many words are encoded ahead, and their greatest length. These change
+#: Encoded words that a task remembers, words encoded by one query, and tokens decoded by one.
+REMEMBERED, ENCODED, DECODED = 1_000_000, 50_000, 1_000_000
+#: About how many texts common words are looked for in, how many words are encoded ahead, and their greatest length. These change
 #: how long the work takes, never its result.
 SAMPLED, COMMON, LONGEST = 20_000, 200_000, 64
 
@@ -89,52 +86,70 @@ def _database(ranks: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
-def _word_ids(db: duckdb.DuckDBPyConnection, words: list[str]) -> pa.ListArray:
-    db.register("words", pa.table({"word": pa.array(np.arange(len(words), dtype=np.int32)),
-                                   "hex": [w.encode().hex().upper() for w in words]}))
-    return db.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
+def _word_ids(db: duckdb.DuckDBPyConnection, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and how many each word has."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), ENCODED):
+        part = words[start:start + ENCODED]
+        db.register("words", pa.table({"word": pa.array(np.arange(len(part), dtype=np.int32)), "hex": [w.encode().hex().upper() for w in part]}))
+        found = db.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
+        ids.append(found.flatten().to_numpy())
+        sizes.append(found.value_lengths().to_numpy())
+    return np.concatenate(ids), np.concatenate(sizes)
 
 
-def _words(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    """The words of each batch and how often they occur."""
-    import regex
+def _located(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word of some texts, its first byte and the byte after its last one."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), *pretokens(data, offsets, ())]
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
-    split = regex.compile(pattern).findall
-    for batch in batches:
-        words = Counter(chain.from_iterable(map(split, batch.column(0).to_pylist())))
-        yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["_word", "_count"])
+
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    return [str(data.data[a:b], "utf-8") for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def _remembered(common: Broadcast | None) -> tuple[dict, np.ndarray, np.ndarray]:
-    """Words with their numbers, the ids of all of them in that order, and where each one's start."""
-    if common is None:
-        return {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
-    words, ids, sizes = common.value
-    return dict(zip(words.to_pylist(), range(len(words)))), ids, np.append(0, np.cumsum(sizes))
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each batch with their hash and how often they occur."""
+    for batch in batches:
+        data, offsets = tb.utf8(batch.column(0))
+        for a, b in tb.groups(offsets):
+            hashes, starts, ends = _located(data, offsets[a:b + 1])
+            hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(_strings(data, starts[first], ends[first]), pa.string()), pa.array(hashes.view(np.int64)),
+                                              pa.array(counts)], names=["_word", "_hash", "_count"])
 
 
-def _encode(batches: Iterator[pa.RecordBatch], ranks: str, pattern: str, common: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
-    import regex
+def _common_ids(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    db = _database(ranks)
+    db.execute(_MERGES)
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(1), tb.lists(*_word_ids(db, batch.column(0).to_pylist()))], names=["_hash", "_ids"])
+
 
-    split, db = regex.compile(pattern).findall, _database(ranks)
+def _encode(batches: Iterator[pa.RecordBatch], ranks: str, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    db = _database(ranks)
     db.execute(_MERGES)
-    known, ids, starts = _remembered(common)
+    # Hashes of known words in order, where each one's ids start in `ids`, and how many it has.
+    hashes, starts, sizes, ids = common.value
     for batch in batches:
-        for a, b in tb.groups(tb.utf8(batch.column(1))[1]):
-            texts = [split(text) for text in batch.column(1).slice(a, b - a).to_pylist()]
-            if len(known) > REMEMBERED:
-                known, ids, starts = _remembered(common)
-            new = list(set(chain.from_iterable(texts)).difference(known))
-            if new:
-                found = _word_ids(db, new)
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                starts = np.append(starts, found.offsets.to_numpy()[1:] - found.offsets[0].as_py() + len(ids))
-                ids = np.append(ids, found.flatten().to_numpy())
-            word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64)
-            n = starts[word + 1] - starts[word]
-            ends = np.append(0, np.cumsum(n))
-            at = np.repeat(starts[word] - ends[:-1], n) + np.arange(ends[-1])
-            in_text = np.diff(ends[np.append(0, np.cumsum([len(t) for t in texts]))])
+        data, offsets = tb.utf8(batch.column(1))
+        for a, b in tb.groups(offsets):
+            if len(hashes) > REMEMBERED:
+                hashes, starts, sizes, ids = common.value
+            found, begins, ends = _located(data, offsets[a:b + 1])
+            words, first, word = np.unique(found, return_index=True, return_inverse=True)
+            new = ~np.isin(words, hashes, assume_unique=True)
+            if new.any():
+                new_ids, n = _word_ids(db, _strings(data, begins[first[new]], ends[first[new]]))
+                at = np.searchsorted(hashes, words[new])
+                hashes, starts, sizes = (np.insert(old, at, more) for old, more in (
+                    (hashes, words[new]), (starts, len(ids) + np.cumsum(n) - n), (sizes, n)))
+                ids = np.append(ids, new_ids)
+            known = np.searchsorted(hashes, words)[word]
+            n = sizes[known]
+            upto = np.append(0, np.cumsum(n))
+            at = np.repeat(starts[known] - upto[:-1], n) + np.arange(upto[-1])
+            in_text = np.diff(upto[np.searchsorted(begins, offsets[a:b + 1])])
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), tb.lists(ids[at], in_text)], names=["_id", "_ids"])
 
 
@@ -154,25 +169,32 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.Record
             a = b
 
 
-def encoded(docs: DataFrame, ranks: str, pattern: str = SPLIT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _common(texts: DataFrame, ranks: str) -> Broadcast:
+    """Common words for all tasks: their hashes in order, where their ids start, how many they have, and all ids."""
+    context = texts.sparkSession.sparkContext
+    sample = texts.select("_text").sample(min(1.0, SAMPLED / max(1, texts.count())), seed=1)
+    words = (sample.mapInArrow(_words, "_word string, _hash bigint, _count bigint").where(F.length("_word") <= LONGEST)
+             .groupBy("_word", "_hash").agg(F.sum("_count").alias("_count")).orderBy(F.desc("_count"), "_word").limit(COMMON))
+    rows = (words.select("_word", "_hash").repartition(context.defaultParallelism)
+            .mapInArrow(partial(_common_ids, ranks=ranks), "_hash bigint, _ids array<int>").toArrow().combine_chunks())
+    hashes = rows["_hash"].to_numpy().view(np.uint64)
+    lists = rows["_ids"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    order = np.argsort(hashes)
+    return context.broadcast((hashes[order], (np.cumsum(sizes) - sizes)[order], sizes[order], lists.flatten().to_numpy().astype(np.int32)))
+
+
+def encoded(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id>, ids`` for every row: the token ids of the whole text, in order.
 
     ``ranks`` is the text of a vocabulary file in the ``tiktoken`` format (a token in base64 and its rank on each
-    line), and the ids are those of that library without special tokens. Null counts as empty and has no ids. Rows may repeat
-    and may lack an id; other columns are ignored.
+    line), and the ids are those of that library without special tokens. Texts are split before any merge: contractions such
+    as ``'s``; letters, numbers or other signs, each with one space before; white space. Null counts as empty and has no
+    ids. Rows may repeat and may lack an id; other columns are ignored.
     """
     ready(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    words = (texts.select("_text").limit(SAMPLED).repartition(tasks).mapInArrow(partial(_words, pattern=pattern), "_word string, _count bigint")
-             .where(F.length("_word") <= LONGEST).groupBy("_word").agg(F.sum("_count").alias("_count"))
-             .orderBy(F.desc("_count"), "_word").limit(COMMON).select(F.monotonically_increasing_id().alias("_id"), "_word"))
-    words = written(words, "common-words")
-    found = written(words.repartition(tasks).mapInArrow(partial(_encode, ranks=ranks, pattern=pattern), "_id bigint, _ids array<int>"), "common-ids")
-    table = words.join(found, "_id").select("_word", "_ids").toArrow().combine_chunks()
-    lists = table["_ids"].combine_chunks()
-    common = docs.sparkSession.sparkContext.broadcast((table["_word"].combine_chunks(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy()))
-    rows = texts.mapInArrow(partial(_encode, ranks=ranks, pattern=pattern, common=common), "_id bigint, _ids array<int>")
+    rows = texts.mapInArrow(partial(_encode, ranks=ranks, common=_common(texts, ranks)), "_id bigint, _ids array<int>")
     return rows.select(F.col("_id").alias(id_column), F.col("_ids").alias("ids"))
 
 

@@ -9,7 +9,10 @@ import random
 import pytest
 import tiktoken
 
-from fleetlake.llm.byte_pairs import SPLIT, decoded, encoded
+from fleetlake.llm.byte_pairs import decoded, encoded
+
+#: The split pattern that belongs to the vocabularies.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])

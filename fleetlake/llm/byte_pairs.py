@@ -27,10 +27,10 @@ from fleetlake.llm.tables import ready
 from fleetlake.llm.token_counts import pretokens
 
 #: Encoded words that a task remembers, words encoded by one query, and tokens decoded by one.
-REMEMBERED, ENCODED, DECODED = 1_000_000, 50_000, 1_000_000
+REMEMBERED, ENCODED, DECODED = 1_000_000, 30_000, 1_000_000
 #: About how many texts common words are looked for in, how many words are encoded ahead, and their greatest length. These change
 #: how long the work takes, never its result.
-SAMPLED, COMMON, LONGEST = 20_000, 200_000, 64
+SAMPLED, COMMON, LONGEST = 20_000, 400_000, 64
 
 # A pair merges wherever both sides together are a token. All places of the best pair in a word may merge at
 # once if the new token can't take part in a merge of a smaller rank, which would have come in between.

@@ -96,6 +96,15 @@ def _by_topic(feeds: tuple[Feed, ...], per_feed, otherwise=None) -> Column:
     return expr.otherwise(otherwise) if otherwise is not None else expr
 
 
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that no filter crosses.
+
+    Spark moves a filter on a computed column below the projection that computes it, and writes the expression out once per use; a
+    parser would then run many times for each message. Filters stop at a generator's output.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def validate_all(messages: DataFrame, feeds: tuple[Feed, ...], zone: str = "UTC") -> DataFrame:
     """Every message of the given feeds, parsed once, with curated columns, ``reasons`` and
     ``accepted``.
@@ -126,10 +135,10 @@ def validate_all(messages: DataFrame, feeds: tuple[Feed, ...], zone: str = "UTC"
     for f in feeds:
         columns += [c for c in f.curated if c not in columns]
     accepted = F.size("reasons") == 0
-    return staged.select(
+    return parsed_once(staged.select(
         *ENVELOPE_ID, *columns,
         F.when(~accepted, F.col("value")).alias("value"),
-        "reasons", accepted.alias("accepted"))
+        "reasons", accepted.alias("accepted")))
 
 
 def validate_feed(messages: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:

@@ -18,6 +18,7 @@ from fleetlake.operators.curate import validate_feed
 from fleetlake.operators.dedup import keep_first
 from fleetlake.sinks.snapshots import SnapshotTable
 
+SUMMARY = "day date, messages bigint, devices bigint, avg_speed double, first_run date, last_run date, runs bigint"
 _LEDGER = "id string, deviceId string, speed double, run date, day date"
 
 

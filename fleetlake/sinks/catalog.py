@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fleetlake.sinks.export import COMPACTED_FROM, copy_new_files
+from fleetlake.sinks.export import COMPACTED_FROM, COMPACTED_TO, copy_new_files
 from fleetlake.sinks.lake import list_children
 
 CATALOG_COLUMNS = T.StructType([
@@ -44,9 +44,11 @@ def _same_folder(one: str, other: str) -> bool:
     return one.rstrip("/").split(":", 1)[-1] == other.rstrip("/").split(":", 1)[-1]
 
 
-def _compacted_from(spark: SparkSession, name: str) -> str:
+def _reads_copy_of(spark: SparkSession, name: str, location: str, path: str) -> bool:
+    """Whether the table at ``location`` reads the compacted copy of ``path``."""
     properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return properties.get(COMPACTED_FROM, "")
+    return (_same_folder(properties.get(COMPACTED_TO, ""), location)
+            and _same_folder(properties.get(COMPACTED_FROM, ""), path))
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
@@ -62,9 +64,10 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
             raise ForeignTable(f"{database}.{table} isn't an external table")
         location = known.get("Location", "")
         if not _same_folder(location, path):
-            if _same_folder(_compacted_from(spark, name), path):
+            if _reads_copy_of(spark, name, location, path):
                 copy_new_files(spark, path, location, schema)
             else:
+                spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{COMPACTED_FROM}', '{COMPACTED_TO}')")
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)

@@ -62,7 +62,11 @@ def _spans(counts: np.ndarray, starts: np.ndarray, offsets: np.ndarray, min_byte
 
 
 def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The windows of each text: the number of their first line and a 128-bit hash."""
+    """The windows of each text: the number of their first line and a 128-bit hash.
+
+    Of equal windows met together only the first one takes part in the search. The others are known to be later ones
+    and have no second half of the hash; their first half spreads them over all tasks.
+    """
     for batch in batches:
         data, offsets = tb.utf8(batch.column(1))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -75,9 +79,30 @@ def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
                 for total, salt in zip(sums, tb.mixed(np.array([2 * k + 1, 2 * k + 2], np.uint64)) | np.uint64(1)):
                     total[longer] += lines[first[longer] + k] * salt
             at = first - (np.cumsum(counts) - counts)[owner]
+            doc, (one, two) = ids[a:b][owner], (tb.mixed(h) for h in sums)
+            order = np.lexsort((at, doc, two, one))
+            later = np.zeros(len(order), bool)
+            later[order[1:]] = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
+            one[later] = tb.mixed(doc[later].astype(np.uint64) + at[later].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[a:b][owner]), pa.array(at.astype(np.int32)),
-                 *(pa.array(tb.mixed(h).view(np.int64)) for h in sums)], names=["_id", "_at", "_a", "_b"])
+                [pa.array(doc), pa.array(at.astype(np.int32)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64), mask=later)],
+                names=["_id", "_at", "_a", "_b"])
+
+
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of windows in the order of their hash, id and place, all but the first one of each hash."""
+    last = np.zeros(2, np.int64), False
+    for batch in batches:
+        one, known = batch.column(2).to_numpy(), batch.column(3).is_null().to_numpy(zero_copy_only=False)
+        two = batch.column(3).fill_null(0).to_numpy()
+        if len(one):
+            (before_one, before_two), any_before = last
+            same = (one == np.append(before_one, one[:-1])) & (two == np.append(before_two, two[:-1]))
+            # A known later window never stands for the first one of another.
+            same[1:] &= ~known[:-1]
+            same[0] &= any_before
+            last = np.array([one[-1], two[-1]]), not known[-1]
+            yield batch.select(["_id", "_at"]).filter(pa.array(same | known))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -118,12 +143,9 @@ def without_repeated_lines(docs: DataFrame, min_bytes: int = 50, id_column: str
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("bigint").alias("_id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    windows = written(texts.mapInArrow(partial(_windows, min_bytes=min_bytes),
-                                       "_id bigint, _at int, _a bigint, _b bigint"), "line-windows")
-    first = (windows.groupBy("_a", "_b").agg(F.min(F.struct("_id", "_at")).alias("_first"), F.count("*").alias("_n"))
-             .where("_n > 1").drop("_n"))
-    later = written(windows.join(first, ["_a", "_b"]).where("_first < struct(_id, _at)")
-                    .groupBy("_id").agg(F.collect_set("_at").alias("_later")), "later-windows")
+    windows = texts.mapInArrow(partial(_windows, min_bytes=min_bytes), "_id bigint, _at int, _a bigint, _b bigint")
+    in_order = windows.repartition("_a").sortWithinPartitions("_a", "_b", "_id", "_at")
+    later = written(in_order.mapInArrow(_later, "_id bigint, _at int").groupBy("_id").agg(F.collect_set("_at").alias("_later")), "later-windows")
     matched = texts.join(later, "_id", "left")
     rest = matched.where("_later is null").select("_id", "_text", F.lit(0).cast("bigint").alias("_removed"))
     cut = matched.where("_later is not null").mapInArrow(partial(_cut, min_bytes=min_bytes), "_id bigint, _text string, _removed bigint")

@@ -108,24 +108,27 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Texts without the lines of their later windows (the third column)."""
     for batch in batches:
-        data, offsets = tb.utf8(batch.column(1))
-        texts, removed = [], []
-        for k, later in enumerate(batch.column(2).to_pylist()):
-            start, end = int(offsets[k]), int(offsets[k + 1])
-            _, counts, starts = _lines(data, offsets[k:k + 2])
-            _, first, stop = _spans(counts, starts, offsets[k:k + 2], min_bytes)
-            again = np.isin(first, later)
+        data, every = tb.utf8(batch.column(1))
+        for a, b in tb.groups(every):
+            offsets, again = every[a:b + 1], batch.column(2).slice(a, b - a)
+            lines, counts, starts = _lines(data, offsets)
+            owner, first, stop = _spans(counts, starts, offsets, min_bytes)
+            ends = np.append(0, np.cumsum(counts))
+            later = ends[np.repeat(np.arange(b - a), again.value_lengths().to_numpy())] + again.flatten().to_numpy()
+            repeated = np.isin(first, later)
             depth = np.zeros(len(starts) + 1, np.int64)
-            np.add.at(depth, first[again], 1)
-            np.add.at(depth, stop[again], -1)
+            np.add.at(depth, first[repeated], 1)
+            np.add.at(depth, stop[repeated], -1)
             goes = np.cumsum(depth[:-1]) > 0
-            # A line reaches to the start of the next one; what stands before the first one stays.
-            bounds = np.append(starts, end)
-            stays = np.repeat(np.append(True, ~goes), np.diff(np.append(start, bounds)))
-            texts.append(data[start:end][stays].tobytes().decode())
-            removed.append(int(goes.sum()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
-                                         names=["_id", "_text", "_removed"])
+            # A line reaches to the start of the next one; what stands before a text's first line stays.
+            marks, stays = np.append(offsets[:-1], starts), np.append(np.ones(b - a, bool), ~goes)
+            order = np.argsort(marks, kind="stable")
+            kept = np.repeat(stays[order], np.diff(np.append(marks[order], offsets[-1])))
+            bounds = np.append(0, np.cumsum(kept))[offsets - offsets[0]].astype(np.int32)
+            texts = pa.StringArray.from_buffers(b - a, pa.py_buffer(bounds), pa.py_buffer(data[offsets[0]:offsets[-1]][kept]))
+            removed = np.diff(np.append(0, np.cumsum(goes))[ends])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), texts, pa.array(removed, pa.int64())],
+                                             names=["_id", "_text", "_removed"])
 
 
 def without_repeated_lines(docs: DataFrame, min_bytes: int = 50, id_column: str = "doc_id",

@@ -99,3 +99,28 @@ def encode_json(df: DataFrame, columns: list[str] | None = None, as_bytes: bool
     doc = F.to_json(F.struct(*[F.col(c) for c in cols]),
                     {"timestampFormat": JSON_TIME_FORMAT, "ignoreNullFields": "true", "timeZone": "UTC"})
     return (F.encode(doc, "UTF-8") if as_bytes else doc).alias(into)
+
+
+def variant_object(text: Column) -> Column:
+    """``text`` as a VARIANT when it is valid UTF-8 holding exactly one JSON object; else NULL.
+
+    Every field is kept, whatever its name and type, and the last one counts where a name is repeated (with the session
+    setting ``spark.sql.variant.allowDuplicateKeys``). The reader stops after the first complete value, so the text is
+    read inside an array and followed by its own hash: only a reader that passed nothing but this object finds the hash there.
+    """
+    mark = F.xxhash64(text)
+    holder = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],"), mark.cast("string"), F.lit("]")))
+    whole = (is_one_object(text) & F.try_variant_get(holder, "$[1]", "bigint").eqNullSafe(mark)
+             & F.try_variant_get(holder, "$[0][1]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(holder, "$[0][0]", "variant"))
+
+
+def variant_fields(payload: Column) -> Column:
+    """The top-level fields of a VARIANT object as ``array<struct<name, type>>``, sorted by name; types are those of JSON."""
+    def kind(value: Column) -> Column:
+        name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return (F.when(name.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(name))
+                .when(name == "VOID", "null").otherwise("number"))
+
+    entries = F.map_entries(payload.cast("map<string, variant>"))
+    return F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].alias("name"), kind(e["value"]).alias("type"))))

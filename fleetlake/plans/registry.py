@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, VEHICLE
-from fleetlake.operators import analytics, changes, reshape
+from fleetlake.operators import analytics, changes, reconcile, reshape
 from fleetlake.operators.curate import validate_feed
 from fleetlake.plans.common import MESSAGES, curated, read_table
 from fleetlake.session import new_work_dir, prepare_session
@@ -146,3 +146,17 @@ def incident_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles whose latest telemetry disagrees with the current registry on make, model or fuel."""
     return analytics.registry_mismatches(curated(spark, tables_dir, VEHICLE, unique=True), apply_device_changes(spark, tables_dir))
+
+
+def reconcile_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that differ between the registry as it is now and its first snapshot, deleted ones included.
+
+    Both sides store their digests, which is all that they have to exchange while they agree.
+    """
+    now, copy = apply_device_changes(spark, tables_dir), read_table(spark, tables_dir, "devices")
+    sides = []
+    for rows, name in ((now, "registry"), (copy, "copy")):
+        path = new_work_dir(spark, f"{name}-digests")
+        reconcile.range_digests(rows, DEVICE_KEY, DEVICE_COLUMNS, reconcile.WIDTHS[-1]).write.parquet(path)
+        sides.append(spark.read.parquet(path))
+    return reconcile.differences(now, copy, reconcile.differing_ranges(*sides), DEVICE_KEY, DEVICE_COLUMNS)

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # INT96 timestamps cannot use row-group statistics; micros can.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Where a JSON object repeats a name, the last one counts, as in every other reader here.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.feeds import FEEDS, WATERMARK_DELAY, Feed
-from fleetlake.functions.json_codec import read_raw_records
+from fleetlake.functions.json_codec import read_raw_records, variant_object
 from fleetlake.sinks.lake import LakeLayout, write_lake
 from fleetlake.sources.messages import MessageSource, read_topic
 
@@ -42,6 +42,17 @@ def start_ingest(spark: SparkSession, source: MessageSource, lake: LakeLayout, f
                       lake.checkpoint(feed.name), trigger)
 
 
+def start_payload_ingest(spark: SparkSession, source: MessageSource, path: str, checkpoint: str, feeds=FEEDS,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Land the messages of all feeds in one table that keeps every field: ``topic, partition, offset, timestamp, payload``.
+
+    ``payload`` is a VARIANT, so fields that producers add need no new schema, and any path reads with its type.
+    """
+    rows = read_topic(spark, source, None, True).where(F.col("topic").isin([f.topic for f in feeds]))
+    landed = rows.select("topic", "partition", "offset", "timestamp", variant_object(F.col("value").cast("string")).alias("payload"))
+    return write_lake(landed, path, checkpoint, trigger)
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait until every query has stopped; fail fast when any one fails.
 

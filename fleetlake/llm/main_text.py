@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -61,6 +62,7 @@ class _Page(HTMLParser):
         self.tags, self.parents = ["#page"], [-1]
         self.counts = [[0, 0, 0, 0]]
         self.open = [0]
+        self.many: Counter[str] = Counter()  # open elements of each tag
         self.links = 0
         self.hidden = 0  # depth of the element being left out
         #: Elements with a noise word in their class or id, and whether they are reader comments.
@@ -82,13 +84,14 @@ class _Page(HTMLParser):
         known = dict(attrs)
         names = f"{known.get('class') or ''} {known.get('id') or ''}".lower()
         marked = not NOISE.isdisjoint(_WORD.findall(names))
-        inside = any(self.tags[k] in ("article", "main") for k in self.open) if tag == "header" else True
+        inside = self.many["article"] + self.many["main"] > 0 if tag == "header" else True
         noise = (tag in SKIPPED or not inside or (known.get("role") or "").lower() in ROLES or "hidden" in known)
         self._count_tag()
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.counts.append([0, 0, 0, 0])
         self.open.append(len(self.tags) - 1)
+        self.many[tag] += 1
         self.links += tag == "a"
         if noise and not self.hidden:
             self.hidden = len(self.open)
@@ -111,11 +114,13 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], None))
 
     def _close(self, tags: tuple[str, ...], barriers: frozenset[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1) if tags else ():
+        # Deep pages are searched only for what is there.
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.many[tag] for tag in tags) else ():
             tag = self.tags[self.open[depth]]
             if tag in tags:
                 for k in self.open[depth:]:
                     self.links -= self.tags[k] == "a"
+                    self.many[self.tags[k]] -= 1
                 del self.open[depth:]
                 if self.hidden > depth:
                     self.hidden = 0

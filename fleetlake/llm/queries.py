@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_pairs, decontamination, exact_duplicates, main_text, mixing, near_duplicates, quality
 from fleetlake.llm import repeated_lines, sharding, token_counts, web_archive
-from fleetlake.llm.tables import ready
+from fleetlake.llm.tables import ready, with_unidentified
 
 #: Weights that sources take in turn, the words of the mix per word of the corpus, and how often a document may come.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (3, 1, 2), 1.5, 2
@@ -51,8 +51,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``page_id, payload_bytes, payload_digest, record_type, refers_to``."""
     pages = _table(spark, tables_dir, "pages")
     index = web_archive.write_archives(pages, web_archive.archive_folder(spark))
-    wanted = pages.select(web_archive.sort_key(F.col("url")).alias("_key"), F.col("page_id").cast("bigint").alias("_id"))
-    return web_archive.read_captures(wanted, index).withColumnRenamed("_id", "page_id").drop("_url", "_payload")
+    wanted = pages.where("page_id is not null").select(web_archive.sort_key(F.col("url")).alias("_key"), F.col("page_id").cast("bigint").alias("_id"))
+    read = web_archive.read_captures(wanted, index).withColumnRenamed("_id", "page_id").drop("_url", "_payload")
+    return with_unidentified(read, pages, "page_id")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

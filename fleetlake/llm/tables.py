@@ -47,3 +47,11 @@ def small(df: DataFrame) -> DataFrame:
 def with_unidentified(result: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
     """The result and, for each row without an id, one that holds nothing else either."""
     return result.unionByName(rows.where(F.col(id_column).isNull()).select(id_column), allowMissingColumns=True)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores before it if the table has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,13 @@ def test_quality_on_held_out_documents(spark):
     assert sum(got[i]["kept"] == bad[i] for i in range(600, 900)) <= 6
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert quality_scores(docs.where("doc_id is not null"), none).where("not kept").count() == 0
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(depth):
+        start = time.perf_counter()
+        assert main_text("<body>" + "<div>" * depth + "<article><p>Deep text.</p></article>" + "</div></span>" * depth) == "Deep text."
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 60 * max(seconds(4_000), 0.02)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import decontamination, mixing, near_duplicates, quality, sharding
 from fleetlake.llm.queries import MIX_REPEATS, MIX_SHARE, MIX_WEIGHTS, SHARDS
-from fleetlake.llm.tables import only_ids, ready, small, written
+from fleetlake.llm.tables import free_name, only_ids, ready, small, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,9 +23,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near duplicates, the document with the smallest id."""
+    """Of near duplicates, the document with the smallest id. A row that is there twice counts once; rows without an id stay."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return only_ids(docs, written(groups.where("component_id != doc_id").select("doc_id"), "repeated"), "doc_id", "left_anti")
+    kept = only_ids(docs, written(groups.where("component_id != doc_id").select("doc_id"), "repeated"), "doc_id", "left_anti")
+    again = written(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    return only_ids(kept, again, "doc_id", "left_anti").unionByName(only_ids(kept, again, "doc_id").dropDuplicates())
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,11 +40,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix of sources: each document as often as it is taken, whole."""
-    mix = mixing.mixed(docs, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS, whole=True)
-    taken = written(mix.where("size(draws) > 0").select(F.col("doc_id").alias("_taken"), F.size("draws").alias("_times")), "taken")
-    rows = docs.alias("d").join(small(taken).alias("t"), F.col("d.doc_id") == F.col("t._taken"))
-    return rows.select("d.*", F.explode(F.expr("sequence(1, t._times)")).alias("_copy")).select(*docs.columns)
+    """The mix of sources: each document as often as it is taken, whole. Rows count by themselves, whatever their ids."""
+    row, times = free_name(docs, "row"), free_name(docs, "times")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    mix = mixing.mixed(numbered, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS, whole=True, id_column=row)
+    taken = written(mix.where("size(draws) > 0").select(row, F.size("draws").alias(times)), "taken")
+    repeated = F.explode(F.sequence(F.lit(1), F.col(times)))
+    return numbered.join(small(taken), row).withColumn(times, repeated).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ time fields are read as text first.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +103,23 @@ def encode_json(df: DataFrame, columns: list[str] | None = None, as_bytes: bool
     return (F.encode(doc, "UTF-8") if as_bytes else doc).alias(into)
 
 
+# How consumers without a schema registry name the types of fields; times travel as text.
+_TYPE_NAMES = {"string": "string", "timestamp": "string", "double": "double", "float": "float", "int": "int32", "bigint": "int64",
+               "boolean": "boolean"}
+
+
+def encode_json_with_schema(df: DataFrame, into: str = "value") -> Column:
+    """One JSON document per row that carries its own schema: ``{"schema": ..., "payload": ...}`` as UTF-8 bytes.
+
+    The schema names every column, in order, with its type; the payload holds every column, nulls included.
+    """
+    fields = [{"field": f.name, "type": _TYPE_NAMES[f.dataType.simpleString()], "optional": True} for f in df.schema.fields]
+    head = json.dumps({"type": "struct", "optional": False, "fields": fields}, ensure_ascii=False)
+    payload = F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns)),
+                        {"timestampFormat": JSON_TIME_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"})
+    return F.encode(F.concat(F.lit(f'{{"schema":{head},"payload":'), payload, F.lit("}")), "UTF-8").alias(into)
+
+
 def variant_object(text: Column) -> Column:
     """``text`` as a VARIANT when it is valid UTF-8 holding exactly one JSON object; else NULL.
 

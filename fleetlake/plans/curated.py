@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
-from fleetlake.operators import alerts, align, analytics, eta, hotspots, images, movement, roads
+from fleetlake.operators import alerts, align, analytics, drift, eta, hotspots, images, movement, roads, speed_profile, tracks
 from fleetlake.plans.common import curated, lake_for, read_table
 from fleetlake.session import new_work_dir
 from fleetlake.sinks import export
@@ -180,3 +180,23 @@ def extract_camera_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = images.camera_images(curated(spark, tables_dir, TRAFFIC, unique=True))
     images.save_images(found, new_work_dir(spark, "snapshots"))
     return found
+
+
+def speed_profile_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and speed percentiles of every span of days, from the stored daily summaries alone."""
+    rows, path = curated(spark, tables_dir, VEHICLE, unique=True), new_work_dir(spark, "speed-summaries")
+    speed_profile.add_to_summaries(spark, path, rows, new_work_dir(spark, "merged-summaries"))
+    return speed_profile.span_profiles(spark.read.schema(speed_profile.SUMMARY).parquet(path))
+
+
+WEATHER_MEASURES = ("temperature", "precipitation", "windSpeed", "humidity", "airQualityIndex")
+
+
+def detect_sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather sensors whose readings shifted to another level, with the moment of the shift."""
+    return drift.sensor_drift(curated(spark, tables_dir, WEATHER, unique=True), WEATHER_MEASURES)
+
+
+def simplify_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip reduced to the fixes that a map needs; the line moves by 100 metres at most."""
+    return tracks.simplified_tracks(curated(spark, tables_dir, VEHICLE, unique=True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
-from fleetlake.operators import alerts, align, analytics, drift, eta, hotspots, images, movement, roads, speed_profile, tracks
+from fleetlake.operators import alerts, align, analytics, drift, eta, hotspots, images, movement, roads, routes, speed_profile, tracks
 from fleetlake.plans.common import curated, lake_for, read_table
 from fleetlake.session import new_work_dir
 from fleetlake.sinks import export
@@ -200,3 +200,13 @@ def detect_sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simplify_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip reduced to the fixes that a map needs; the line moves by 100 metres at most."""
     return tracks.simplified_tracks(curated(spark, tables_dir, VEHICLE, unique=True))
+
+
+def fastest_camera_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The least travel time between any two traffic cameras, by hour of day."""
+    return routes.fastest_routes(road_segment_speeds(spark, tables_dir))
+
+
+def common_camera_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera sequences that at least two trips and 5% of all trips share."""
+    return routes.common_routes(routes.camera_sequences(curated(spark, tables_dir, TRAFFIC, unique=True)))

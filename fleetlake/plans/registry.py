@@ -13,10 +13,11 @@ from fleetlake.operators.curate import validate_feed
 from fleetlake.plans.common import MESSAGES, curated, read_table
 from fleetlake.session import new_work_dir, prepare_session
 from fleetlake.sinks.lake import read_text_file, write_text_file
-from fleetlake.sinks.snapshots import SnapshotTable
+from fleetlake.sinks.snapshots import KeyedTable, SnapshotTable
 from fleetlake.sources.messages import read_topic, stream_table, table_source
 
 DEVICE_KEY = "device_key"
+TABLE_PARTS = 16
 DEVICE_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "fuel_type",
                   "owner_id", "registered_at", "updated_at"]
 HISTORY_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "fuel_type", "owner_id"]
@@ -25,14 +26,14 @@ HISTORY_COLUMNS = ["device_id", "vehicle_type", "make", "model", "model_year", "
 def apply_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry replica after applying the whole change stream to the snapshot.
 
-    The replica is a snapshot table: version 0 is the registry snapshot; the change
-    table is then read as a stream and every micro-batch publishes a complete new
-    version (delete markers and order values included), read back through its pointer.
+    Version 0 of the replica is the registry snapshot; the change table is then read as a
+    stream, and every micro-batch rewrites only the parts that hold its keys (delete
+    markers and order values included).
     """
     devices = read_table(spark, tables_dir, "devices")
     run = new_work_dir(spark, "registry-replica")
-    table = SnapshotTable(spark, f"{run}/table")
-    table.publish(changes.as_state(devices, DEVICE_KEY, DEVICE_COLUMNS), 0)
+    table = KeyedTable(spark, f"{run}/table", DEVICE_KEY, TABLE_PARTS)
+    table.merge(changes.as_state(devices, DEVICE_KEY, DEVICE_COLUMNS), 0, lambda _, rows: rows)
     schema = read_table(spark, tables_dir, "device_changes").schema
     stream = stream_table(spark, tables_dir, "device_changes", schema)
     changes.apply_changes_stream(stream, table, DEVICE_KEY, DEVICE_COLUMNS, f"{run}/checkpoint").awaitTermination()

@@ -89,6 +89,12 @@ def list_children(spark: SparkSession, path: str, dirs_only: bool = False) -> li
     return [s.getPath().getName() for s in fs.listStatus(jpath) if not dirs_only or s.isDirectory()]
 
 
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, False)
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Visible data files directly in ``path`` (names not starting with ``_`` or ``.``)."""
     return sum(1 for n in list_children(spark, path) if not n.startswith(("_", ".")))

@@ -2,8 +2,9 @@
 
 Every element of a page gets a density: its characters per tag, lowered the more of them stand in links.
 An element's score is the sum of its children's densities, so the parent of many dense paragraphs wins
-over any one of them. The smallest density on the way from the body to the best element is the threshold;
-among the elements that reach it, from the body down, the one with the highest score is the main text.
+over any one of them, and the element with the highest score is the main text. An article may go on beside it: the smallest
+density on the way from the body down to that element is the threshold, and blocks beside this way that reach it belong to the text.
+Blocks of links inside that element that don't reach it go.
 
 What is never main text goes before: scripts, styles, forms and menus by their tag or role, adverts,
 notices, sidebars and reader comments by their class or id. Such a word may also describe the layout around
@@ -156,8 +157,8 @@ class _Page(HTMLParser):
                 self.counts[k] = [0, 0, 0, 0]
         self.pieces = [(k, text) for k, text in self.pieces if text is None or not gone[k]]
 
-    def main_element(self) -> int:
-        """The element that holds the main text, by composite text density."""
+    def main_elements(self) -> tuple[set[int], set[int]]:
+        """The elements that hold the main text, by composite text density, and those inside them that don't belong to it."""
         counts, parents = self.counts, self.parents
         for k in range(len(counts) - 1, 0, -1):  # children stand behind their parents
             above = counts[parents[k]]
@@ -175,22 +176,21 @@ class _Page(HTMLParser):
         for k in range(1, len(counts)):
             score[parents[k]] += density[k]
         best = max(range(len(counts)), key=lambda k: (score[k], counts[k][0]))
-        path = [best]
-        while path[-1]:
-            path.append(parents[path[-1]])
-        threshold = min(density[k] for k in path)
-        reached = [False] * len(counts)
-        for k in range(len(counts)):
-            reached[k] = density[k] >= threshold or (k > 0 and reached[parents[k]])
-        best = max((k for k in range(len(counts)) if reached[k]), key=lambda k: (score[k], counts[k][0]), default=0)
         whole = [k for k in self._up(best) if self.tags[k] in ("article", "main")]
         if whole:
-            return whole[-1] if self.tags[whole[-1]] == "article" else whole[0]
+            return {whole[-1] if self.tags[whole[-1]] == "article" else whole[0]}, set()
+        blocks = [k for k in range(1, len(counts)) if self.tags[k] not in INLINE]
+        threshold = min((density[k] for k in self._up(best) if self.tags[k] not in ("html", "body")), default=density[best])
+        menus = {k for k in blocks if parents[k] == best and density[k] < threshold and 2 * counts[k][2] > counts[k][0]}
+        if self.tags[best] in ("#page", "html", "body"):
+            return {best}, menus
+        way = {0, *self._up(best)}
+        beside = {k for k in blocks if density[k] >= threshold and k not in way and parents[k] in way and parents[k] != best}
         # A headline just above the text belongs to it.
         above = parents[best]
         if above > 0 and any(self.tags[k] == "h1" and parents[k] == above for k in range(above, best)):
-            return above
-        return best
+            best = above
+        return {best} | beside, menus
 
     def _up(self, k: int) -> Iterator[int]:
         while k > 0:
@@ -198,12 +198,12 @@ class _Page(HTMLParser):
             k = self.parents[k]
 
     def text(self) -> str:
-        """The blocks of the main element, each with single spaces, joined by one space."""
+        """The blocks of the main elements, each with single spaces, joined by one space."""
         self.leave_out_marked()
-        main = self.main_element()
-        inside = [False] * len(self.tags)
-        for k in range(main, len(self.tags)):
-            inside[k] = k == main or (k > 0 and inside[self.parents[k]])
+        main, other = self.main_elements()
+        inside = [0 in main] + [False] * (len(self.tags) - 1)
+        for k in range(1, len(self.tags)):
+            inside[k] = k in main or (inside[self.parents[k]] and k not in other)
         return " ".join("".join(" " if text is None else text for k, text in self.pieces if inside[k]).split())
 
 

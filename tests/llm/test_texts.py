@@ -65,6 +65,17 @@ def test_a_noise_word_on_the_layout_around_an_article_hides_nothing(wrapper, tag
     assert main_text(f"<body><div class=ad>{PARAGRAPH}</div><article><h1>Short</h1><p>text</article></body>") == "Short text"
 
 
+def test_density_finds_texts_without_an_article_element():
+    """Made-up layouts: the text may go on in a second block, or stand right in the body."""
+    menu = "<div><ul>" + "<li><a href=x>Item of a menu</a></li>" * 12 + "</ul></div>"
+    paragraphs, more = (f"<p>{PARAGRAPH * n}</p><p>{PARAGRAPH}</p>" for n in (3, 2))
+    small = "<div><p>Terms of use</p></div>"
+    expected = f"{PARAGRAPH * 7}".strip()
+    assert main_text(f"<body>{menu}<div><div>{paragraphs}</div><div>{more}</div>{menu}</div>{small}</body>") == expected
+    assert main_text(f"<html><body>{menu}{paragraphs}{more}{menu}</body></html>") == expected
+    assert main_text(f"<body><table><tr><td>{menu}<td>{paragraphs}{more}</table>{small}</body>") == expected
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<!--", "<p", "</p></div>", "<div>" * 3000, "<script>x", "<nav>only a menu</nav>"])
 def test_pages_without_text(html):
     assert main_text(html) == ""

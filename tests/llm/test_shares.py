@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetlake.llm.mixing import mixed, split_blocks, targets
 from fleetlake.llm.sharding import permuted, row_at, sharded
@@ -46,6 +47,23 @@ def test_mix(spark):
     assert len(runs[0]) == 1501 and mixed(df.limit(0), (1,)).count() == 0
 
 
+def test_mix_equals_documents_laid_end_to_end(spark):
+    rng = np.random.default_rng(5)
+    docs = [(i, "w " * int(rng.integers(0, 60)), ["a", "b", "c", None][min(3, int(rng.exponential(1)))]) for i in range(3000)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: r for r in mixed(df, (3, 1, 2), block_words=900).collect()}
+    key = F.xxhash64(F.lit(0), F.col("doc_id"), F.regexp_count("text", F.lit("w")).cast("bigint")).bitwiseAND(F.lit((1 << 62) - 1))
+    order = [r["doc_id"] for r in df.orderBy(key, "doc_id").select("doc_id").collect()]
+    for source in ("a", "b", "c", None):
+        own = [i for i in order if docs[i][2] == source]
+        left, taken = round(got[own[0]]["target"]), dict.fromkeys(own, 0)
+        for i in own * 2:
+            words = min(left, docs[i][1].count("w"))
+            taken[i] += words
+            left -= words
+        assert left == 0 and taken == {i: got[i]["taken"] for i in own}
+
+
 def test_permutation_and_its_inverse():
     for count in (1, 2, 3, 100, 1025):
         at = permuted(np.arange(count), count, seed=4)
@@ -68,7 +86,8 @@ def test_shards(spark):
         if r["doc_id"]:
             text = texts[r["doc_id"]].encode()
             assert (r["size"], r["text_crc32"]) == (len(text) + 8, zlib.crc32(text))
-    # Rows without an id come first, then by id: the last one has number 1002.
-    last = next(r for r in got if r["doc_id"] == 999 * 3)
-    assert row_at(last["shard"], last["slot"], 24, 1003) == 1002
+    # Every place leads back to the row's rank: rows without an id come first, then by id.
+    ranked = sorted(got, key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, r["text_crc32"]))
+    ranks = [row_at(r["shard"], r["slot"], 24, 1003) for r in ranked]
+    assert sorted(ranks[:2]) == [0, 1] and ranks[2:] == list(range(2, 1003))
     assert sharded(df.limit(0), 24).count() == 0

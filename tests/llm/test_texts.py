@@ -135,6 +135,41 @@ def test_edited_benchmark_items_are_found_and_others_not(spark):
     assert benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), nothing).count() == 0
 
 
+def fewest_edits(item, text):
+    """Word edits between the item and the stretch of the text that is closest to it."""
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(item):
+        new = [k + 1]
+        for at, other in enumerate(text):
+            new.append(min(row[at + 1] + 1, new[at] + 1, row[at] + (word != other)))
+        row = new
+    return min(row)
+
+
+def test_passages_equal_a_comparison_of_all_texts_with_all_items(spark):
+    rng = random.Random(11)
+    # Few words, so that items share pairs with each other and with texts that don't hold them.
+    some = lambda n: [f"w{rng.randrange(25)}" for _ in range(n)]
+    items = [some(rng.choice((1, 3, 7, 8, 9, 12, 20, 33))) for _ in range(40)]
+    items += [items[-1], items[-2][:15] + some(4)]
+    texts = [some(rng.randrange(50)) for _ in range(60)]
+    for _ in range(140):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(len(copy) // 4 + 2)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice(([], some(1), some(1) + copy[at:at + 1])) if len(copy) > 1 else copy
+        texts.append(some(rng.randrange(20)) + copy + some(rng.randrange(20)))
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            n = fewest_edits(item, text)
+            if n <= (len(item) // 5 if len(item) >= 8 else 0):
+                want[d, i] = n
+    got = benchmark_passages(spark.createDataFrame([(d, " ".join(x)) for d, x in enumerate(texts)], "doc_id bigint, text string"),
+                             spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in got.collect()} == want and len(want) > 100
+
+
 @pytest.mark.parametrize("size", [8, 15, 38, 150])
 def test_items_with_the_most_edits_are_found_whatever_the_edits_are(spark, size):
     rng = random.Random(size)

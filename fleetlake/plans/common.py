@@ -7,6 +7,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.operators.curate import curated_rows, validate_all
@@ -84,7 +85,8 @@ def raw_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.raw).parquet(lake.data(feed.name))
 
 
-_VALIDATED: set[str] = set()
+# The schema of each validated table: without messages it has no files that could tell.
+_VALIDATED: dict[str, T.StructType] = {}
 
 
 def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
@@ -99,10 +101,10 @@ def validated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     path = lake_for(spark, tables_dir).area(f"validated/{_state(spark, tables_dir)}")
     with _LOCK:
         if path not in _VALIDATED:
-            validate_all(messages(spark, tables_dir), FEEDS).write.mode("overwrite").partitionBy(
-                "topic", "accepted").parquet(path)
-            _VALIDATED.add(path)
-    return spark.read.parquet(path).where(F.col("topic") == feed.topic)
+            rows = validate_all(messages(spark, tables_dir), FEEDS)
+            rows.write.mode("overwrite").partitionBy("topic", "accepted").parquet(path)
+            _VALIDATED[path] = rows.schema
+    return spark.read.schema(_VALIDATED[path]).parquet(path).where(F.col("topic") == feed.topic)
 
 
 _UNIQUE: set[str] = set()

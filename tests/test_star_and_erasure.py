@@ -124,3 +124,19 @@ def test_ids_with_quotes_are_found_whole(spark):
     rows = spark.createDataFrame([(1, '"a"b"'), (2, '"a"'), (3, 'a"b'), (4, '"x""')], "k int, t string")
     ids = spark.createDataFrame([('a"b',), ("a",), ("b",)], "i string")
     assert sorted(tuple(r) for r in quoted_ids(rows, ids, "i", "t", ["k"]).collect()) == [(1, "a"), (1, 'a"b'), (1, "b"), (2, "a")]
+
+
+def test_nothing_sent_and_nothing_left(spark, tables_root, scratch):
+    for name in ("feed_messages", "devices", "device_changes"):
+        read_table(spark, f"{tables_root}/sf0.001", name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert dashboards.build_dashboard_star_schema(spark, scratch).isEmpty()
+    assert lake.erase_deregistered_vehicles(spark, scratch).isEmpty()
+    table = lake.message_table(spark, f"{scratch}/messages")
+    gone = spark.createDataFrame([("v",)], "device_id string")
+    assert lake.erase_vehicles(table, gone) is None
+    rows = [("t", 0, k, bytearray(b'{"deviceId":"v"}')) for k in range(3)]
+    table.add(spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary"))
+    assert lake.erase_vehicles(table, gone.limit(0)) is None and table.read().count() == 3
+    assert lake.erase_vehicles(table, gone).first()["messages"] == 3 and table.read().isEmpty()
+    table.add(spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary"))
+    assert table.read().count() == 3

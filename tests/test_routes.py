@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from fleetlake.feeds import TRAFFIC
-from fleetlake.operators.routes import camera_sequences, common_routes, fastest_routes
+from fleetlake.operators.routes import BLOCK, camera_sequences, common_routes, fastest_routes
 from fleetlake.plans import curated as jobs
 from fleetlake.plans.common import curated
 
@@ -48,6 +48,14 @@ def test_fastest_routes_of_a_graph(spark):
     assert check_fastest(fastest_routes(df).collect(), segments) and fastest_routes(df.limit(0)).count() == 0
 
 
+def test_fastest_routes_across_blocks_of_cameras(spark):
+    # Made-up ring of more cameras than a block holds, with shortcuts.
+    n, rng = BLOCK + 40, random.Random(4)
+    segments = [(f"c{k}", f"c{(k + 1) % n}", 3, rng.uniform(1, 9)) for k in range(n)] + [(f"c{rng.randrange(n)}", f"c{rng.randrange(n)}", 3, 50.0) for _ in range(20)]
+    df = spark.createDataFrame(segments, "from_camera string, to_camera string, hour int, avg_seconds double")
+    assert check_fastest(fastest_routes(df).collect(), [s for s in segments if s[0] != s[1]]) == n * (n - 1)
+
+
 def python_common(sequences):
     counts = Counter()
     for s in sequences:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlake.session import ROCKSDB_PROVIDER, STATE_STORE_KEY, new_work_dir, prepare_session, work_root
+from fleetlake.session import ROCKSDB_PROVIDER, STATE_PARTITION_BYTES, STATE_STORE_KEY, new_work_dir, prepare_session, state_for, work_root
 
 
 def test_prepare_keeps_a_chosen_state_store_and_sets_utc(spark):
@@ -34,3 +34,16 @@ def test_prepare_defaults_the_state_store_to_rocksdb(spark):
     finally:
         if before:
             spark.conf.set(STATE_STORE_KEY, before)
+
+
+def test_a_stream_gets_state_partitions_for_its_input(spark):
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "500")
+        for waiting, want in ((0, cores), (STATE_PARTITION_BYTES * 100, 100), (STATE_PARTITION_BYTES * 900, 500)):
+            with state_for(spark, waiting):
+                assert int(spark.conf.get(key)) == want
+            assert spark.conf.get(key) == "500"
+    finally:
+        spark.conf.set(key, before)

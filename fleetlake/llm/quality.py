@@ -117,9 +117,10 @@ def fitted(labelled: DataFrame) -> Model:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tb.utf8(batch.column(1))
-            values = features(data, offsets, words, odds)
-            yield pa.RecordBatch.from_arrays([batch.column(0), tb.lists(values.ravel(), np.full(*values.shape))],
-                                             names=["_bad", "_row"])
+            for a, b in tb.groups(offsets):
+                values = features(data, offsets[a:b + 1], words, odds)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], tb.lists(values.ravel(), np.full(*values.shape))],
+                                                 names=["_bad", "_row"])
 
     learned = labelled.mapInArrow(rows, "_bad bigint, _row array<double>").collect()
     width = features(np.zeros(0, np.uint8), np.zeros(1, np.int64), words, odds).shape[1]

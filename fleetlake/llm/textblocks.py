@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 #: Bytes hashed at once, and bytes of text whose words are held at once (a single text may exceed it).
 RANGE_BYTES = 1 << 18
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)

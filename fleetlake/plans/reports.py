@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import FEEDS, VEHICLE
 from fleetlake.operators import activity, speed
 from fleetlake.operators.dedup import keep_first
-from fleetlake.plans.common import raw_rows
+from fleetlake.plans.common import all_raw_rows, raw_rows
 
 
 def avg_speed_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def avg_speed_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stacked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.stack_feeds({f.topic: raw_rows(spark, tables_dir, f) for f in FEEDS})
+    return activity.stack_feeds(all_raw_rows(spark, tables_dir))
 
 
 def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

erase_deregistered_vehicles: deal rows out to files without reading them twice

Symptom: Each time the job writes the message table, on landing it and after erasing from it, Spark reads and computes all its rows twice.
Evidence: Writing by ranges of the vehicle first runs a job that samples every row. Over 1,093,230 messages the job read 6,647,829 rows, 2,186,460 of them for two such samples.
Fix: Rows are dealt out by a hash of their vehicle, with Spark's rebalance hint. A vehicle's messages still stand together, and one with very many is still spread over several files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 591 s, shuffle 2.58 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.21 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3804 -> 2189 s, shuffle 15.14 -> 16.06 GB, spill 0.00 -> 0.00 GB, read 44.92 -> 31.34 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 833 -> 512 s, shuffle 2.60 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 5.23 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -18,13 +18,13 @@ from fleetlake.sinks.lake import delete_file, list_children, read_text_file, wri
 
 
 class ErasableTable:
-    """Rows in files, laid out by ``order``, so that rows that are erased together stand in few files.
+    """Rows in files, dealt out by their value of ``together``, so that rows that are erased together stand in few files.
 
-    ``order`` should end with columns that tell rows apart: then a value that many rows share is spread over several files.
+    A value that very many rows share is spread over several files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: list[Column]):
-        self.spark, self.path, self.order = spark, path.rstrip("/"), order
+    def __init__(self, spark: SparkSession, path: str, together: Column):
+        self.spark, self.path, self.together = spark, path.rstrip("/"), together
         self._made: set[str] = set()
         #: Files with erased rows that an earlier run wrote. They aren't part of the table any more, and their owner has to delete them.
         self.to_delete: list[str] = []
@@ -38,7 +38,9 @@ class ErasableTable:
 
     def _publish(self, rows: DataFrame, version: int, schema: T.StructType, kept: list[str]) -> None:
         folder = f"data/v={version:012d}"
-        rows.repartitionByRange(*self.order).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        # Unlike ranges, this needs no sample of the rows, for which they would be read and computed twice.
+        dealt = rows.withColumn("_together", F.hash(self.together)).hint("rebalance", "_together").drop("_together")
+        dealt.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         new = [f"{folder}/{n}" for n in list_children(self.spark, f"{self.path}/{folder}") if n.endswith(".parquet")]
         self._made.update(new)
         write_text_file(self.spark, f"{self.path}/versions/v={version:012d}.json",

@@ -120,6 +120,33 @@ def test_erasing_rewrites_only_files_with_erased_messages(spark, scratch):
     assert other.to_delete and other.read().where(F.col("value").cast("string").contains('"veh-04"')).isEmpty()
 
 
+def test_added_rows_are_computed_once_and_a_busy_vehicle_has_several_files(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def message(k):
+        computed.add(1)
+        # Made-up messages; most are of one vehicle, and some have no value.
+        vehicle = "veh-00" if k % 4 else f"veh-{k % 80:02d}"
+        return "t", 0, k, None if k % 100 == 0 else bytearray(f'{{"deviceId": "{vehicle}", "n": "{k * 7919:040d}"}}'.encode())
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(8000), 8).map(message),
+                                 "topic string, partition int, offset bigint, value binary")
+    table = lake.message_table(spark, f"{scratch}/messages")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        table.add(rows)
+    finally:
+        spark.conf.unset(size)
+    assert computed.value == 8000
+    files = defaultdict(set)
+    for r in table.read().select("offset", F.regexp_extract(F.col("value").cast("string"), "veh-..", 0).alias("v"),
+                                 F.input_file_name().alias("file")).collect():
+        files[r["v"]].add(r["file"])
+    assert len(files["veh-00"]) > 1 and len(files["veh-04"]) == 1
+    assert sorted(r["offset"] for r in table.read().collect()) == list(range(8000))
+
+
 def test_ids_with_quotes_are_found_whole(spark):
     rows = spark.createDataFrame([(1, '"a"b"'), (2, '"a"'), (3, 'a"b'), (4, '"x""')], "k int, t string")
     ids = spark.createDataFrame([('a"b',), ("a",), ("b",)], "i string")

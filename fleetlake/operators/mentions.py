erase_deregistered_vehicles: take plain ids from a message's pieces as they are

Symptom: The search for vehicles in messages takes more CPU time than the rest of the job, and most of it goes into copying text.
Evidence: The stage that searches 1,093,230 messages took 21 of about 44 CPU seconds. For each piece between two quotes it cut out a list of one piece and joined that list to a text again.
Fix: An id without quotes is one piece, so those pieces are compared as they are. Only ids that have quotes themselves still need pieces to be joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 591 s, shuffle 2.58 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.21 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3804 -> 2189 s, shuffle 15.14 -> 16.06 GB, spill 0.00 -> 0.00 GB, read 44.92 -> 31.34 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 833 -> 512 s, shuffle 2.60 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 5.23 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -16,8 +16,9 @@ def quoted_ids(rows: DataFrame, ids: DataFrame, id_column: str, text_column: str
     shape = ids.agg(F.min(length), F.max(length), F.collect_set(F.size(F.split(id_column, '"', -1)))).first()
     shortest, longest, widths = shape[0] or 0, shape[1] or 0, sorted(shape[2]) or [1]
     cut = rows.select(*keep, F.split(F.col(text_column).cast("string"), '"', -1).alias("_pieces"))
-    # What stands before the first quote or after the last one isn't between quotes.
-    inner = [f"if(size(_pieces) > {w + 1}, transform(sequence(2, size(_pieces) - {w}), k -> array_join(slice(_pieces, k, {w}), '\"')), array())"
+    # What stands before the first quote or after the last one isn't between quotes. An id without quotes is a piece as it is.
+    inner = ["if(size(_pieces) > 2, slice(_pieces, 2, size(_pieces) - 2), array())" if w == 1 else
+             f"if(size(_pieces) > {w + 1}, transform(sequence(2, size(_pieces) - {w}), k -> array_join(slice(_pieces, k, {w}), '\"')), array())"
              for w in widths]
     likely = F.expr(f"array_distinct(filter(concat({', '.join(inner)}), x -> length(x) between {shortest} and {longest}))")
     return cut.select(*keep, F.explode(likely).alias(id_column)).join(ids, id_column).select(*keep, id_column)

@@ -153,6 +153,17 @@ def test_ids_with_quotes_are_found_whole(spark):
     assert sorted(tuple(r) for r in quoted_ids(rows, ids, "i", "t", ["k"]).collect()) == [(1, "a"), (1, 'a"b'), (1, "b"), (2, "a")]
 
 
+def test_plain_ids_are_taken_from_the_pieces_as_they_are(spark, capsys):
+    # Made-up texts: none, without or with one quote, empty between quotes, repeated, and the id outside quotes.
+    texts = [None, "", "a", '"a', 'a"', '""', '"a"', '"a"a"', '"a" "b" "a"', '"b"a"b"', 'a"b"a']
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    ids = spark.createDataFrame([("a",), ("b",)], "i string")
+    found = quoted_ids(rows, ids, "i", "t", ["k"])
+    assert sorted(tuple(r) for r in found.collect()) == [(6, "a"), (7, "a"), (8, "a"), (8, "b"), (9, "a"), (9, "b"), (10, "b")]
+    found.explain()
+    assert "array_join" not in capsys.readouterr().out
+
+
 def test_nothing_sent_and_nothing_left(spark, tables_root, scratch):
     for name in ("feed_messages", "devices", "device_changes"):
         read_table(spark, f"{tables_root}/sf0.001", name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
